@@ -806,3 +806,11 @@ def buffer_convex(ring: np.ndarray, d: float, quad_segs: int = 8) -> np.ndarray:
     pts = (ring[:, None, :] + circ[None, :, :]).reshape(-1, 2)
     h = convex_hull(pts)
     return np.vstack([h, h[:1]])
+
+
+def snap_ring(ring: np.ndarray, grid: float) -> np.ndarray:
+    """Round vertices to multiples of ``grid`` and drop consecutive repeats."""
+    q = np.round(np.asarray(ring, dtype=float) / grid) * grid
+    keep = np.ones(len(q), dtype=bool)
+    keep[1:] = np.any(q[1:] != q[:-1], axis=1)
+    return q[keep]

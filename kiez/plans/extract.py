@@ -210,3 +210,12 @@ PRUNED_TAGS_SQL = " UNION ALL ".join(
                          ELSE []::VARCHAR[] END)) AS tags
 FROM ({_CURRENT_SQL.format(table=table)})"""
     for kind, table in osm.TABLES.items())
+
+
+def upsert_osm_changes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows read as a stream; the newest version per node id is kept
+    in checkpointed state and merged into a stored table."""
+    from kiez.streaming.node_upsert import upsert_node_stream
+
+    ws = Workspace(spark, root)
+    return upsert_node_stream(spark, f"{root}/osm_node.parquet", ws.path("node_stream"))
