@@ -92,11 +92,15 @@ def _difference_batch(batch):
     return {"free": G.shapes_to_arrow(out)}
 
 
-def water_free_hulls(ws: Workspace) -> DataFrame:
+def water_free_hulls(ws: Workspace, hulls: DataFrame | None = None, name: str = "water_free_hulls") -> DataFrame:
     """Per hull: ``precluster_id, cid, n_water, hull_area, geom`` (the hull
-    minus the union of the water it meets; may be empty or multi-part)."""
+    minus the union of the water it meets; may be empty or multi-part).
+    ``hulls`` defaults to the convex cluster hulls."""
+    source = hulls
+
     def build():
-        hulls = ws.hulls().where("geom_type = 'Polygon'").select("precluster_id", "cid", "geom", "area", *G.BBOX)
+        src = ws.hulls() if source is None else source
+        hulls = src.where("geom_type = 'Polygon'").select("precluster_id", "cid", "geom", "area", *G.BBOX)
         water = water_polygons(ws).select("osm_id", "geom", *G.BBOX)
         a = sj.prefixed(hulls.select("precluster_id", "cid", "geom", *G.BBOX, F.lit(True).alias("is_area")), "a_")
         b = sj.prefixed(water.withColumn("is_area", F.lit(True)), "b_")
@@ -112,7 +116,7 @@ def water_free_hulls(ws: Workspace) -> DataFrame:
         d = G.map_batches(j, _difference_batch, [T.StructField("free", G.GEOM)],
                           keep=["precluster_id", "cid", "n_water", "hull_area"])
         return d.withColumnRenamed("free", "geom")
-    return ws.stored("water_free_hulls", build)
+    return ws.stored(name, build)
 
 
 def subtract_water(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +129,9 @@ def subtract_water(spark: SparkSession, root: str) -> DataFrame:
                 (F.col("hull_area") - F.col("area")).alias("water_area"))
 
 
-def water_free_parts(ws: Workspace) -> DataFrame:
+def water_free_parts(ws: Workspace, hulls: DataFrame | None = None, name: str = "water_free_hulls") -> DataFrame:
     """One row per polygon part of the water-free hulls."""
-    w = water_free_hulls(ws)
+    w = water_free_hulls(ws, hulls, name)
     parts = w.selectExpr("precluster_id", "cid", "posexplode(geom) AS (k, part)")
     return _part_measures(parts.selectExpr("precluster_id", "cid", "k", "array(part) AS geom"))
 
