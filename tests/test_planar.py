@@ -82,3 +82,32 @@ def test_interior_point_of_concave_shape():
     u_shape = np.array([[0, 0], [30, 0], [30, 30], [20, 30], [20, 10], [10, 10], [10, 30], [0, 30], [0, 0]], float)
     x, y = planar.interior_point([[u_shape]])
     assert planar.locate_points([x], [y], planar.segments_of([[u_shape]]))[0] == 1
+
+
+def test_crossing_grid_lines_enclose_four_blocks():
+    from kiez.plans.blocks import faces_of
+
+    segs = []
+    for k in (0.0, 10.0, 20.0):
+        segs.append([-5.0, k, 25.0, k])
+        segs.append([k, -5.0, k, 25.0])
+    pieces = planar._node_segments(np.array(segs), 1e-7)
+    faces = faces_of(pieces)
+    assert len(faces) == 4 and all(planar.polygon_area([f]) == pytest.approx(100) for f in faces)
+
+
+def test_dangling_segment_encloses_nothing():
+    from kiez.plans.blocks import faces_of
+
+    segs = np.array([[0, 0, 10, 0], [10, 0, 10, 10], [10, 10, 0, 10], [0, 10, 0, 0], [10, 10, 20, 20]], float)
+    faces = faces_of(planar._node_segments(segs, 1e-7))
+    assert len(faces) == 1 and planar.polygon_area(faces) == pytest.approx(100)
+
+
+def test_closeness_on_paths():
+    from kiez.plans.streets import closeness_scores
+
+    two_way = closeness_scores([1, 2, 2, 3], [2, 1, 3, 2], simplify=False)
+    assert two_way[1] == pytest.approx(2 / 3) and two_way[2] == pytest.approx(1) and two_way[3] == pytest.approx(2 / 3)
+    one_way = closeness_scores([1, 2], [2, 3], simplify=False)
+    assert one_way[1] == 0 and one_way[2] == pytest.approx(0.5) and one_way[3] == pytest.approx(2 / 3)
