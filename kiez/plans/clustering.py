@@ -7,13 +7,12 @@ stored workspace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiez.functions import geometry as G
-from kiez.operators import spatial_join as sj
-from kiez.operators.dbscan import dbscan_shapes
 from kiez.operators.hulls import convex_hull_by
+from kiez.operators.ranking import global_rank
 from kiez.operators.components import connected_components
 from kiez.plans import pois as P
 from kiez.plans.workspace import Workspace
@@ -54,7 +53,8 @@ def count_clusters(spark: SparkSession, root: str) -> DataFrame:
     adaptive = ws.adaptive().where("cid IS NOT NULL").select("precluster_id", "cid").distinct() \
         .agg(F.count(F.lit(1)).alias("n_adaptive"))
     pre = ws.preclusters().agg(F.count(F.lit(1)).alias("n_preclusters"))
-    return fixed.crossJoin(adaptive).crossJoin(pre).select(
+    one = [d.withColumn("_one", F.lit(1)) for d in (fixed, adaptive, pre)]
+    return one[0].join(one[1], "_one").join(one[2], "_one").select(
         "n_fixed", "n_adaptive", "n_preclusters", F.coalesce("n_noise_fixed", F.lit(0)).alias("n_noise_fixed"))
 
 
@@ -63,13 +63,14 @@ def color_clusters(spark: SparkSession, root: str) -> DataFrame:
 
     ``t = 2 * index / n``; ``b = int(max(0, 255 * (1 - t)))``,
     ``r = int(max(0, 255 * (t - 1)))``, ``g = 255 - b - r``; noise is '#red'.
-    Cluster ids are ranked with a grouped count and a window over the
-    distinct ids only, one row per cluster.
+    Distinct cluster ids are ranked with ``global_rank`` (no
+    single-partition window) and joined back.
     """
     rows = Workspace(spark, root).fixed_clusters()
     ids = rows.where("cid IS NOT NULL").select("cid").distinct()
-    ranked = ids.select("cid", (F.row_number().over(Window.orderBy("cid")) - 1).alias("idx"),
-                        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+    n = ids.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    ranked = (global_rank(ids, ["cid"], "rank").withColumn("_one", F.lit(1))
+              .join(F.broadcast(n), "_one").select("cid", (F.col("rank") - 1).alias("idx"), "n"))
     t = F.lit(2.0) * F.col("idx") / F.col("n")
     b = F.floor(F.greatest(F.lit(0.0), F.lit(255.0) * (1 - t))).cast("int")
     r = F.floor(F.greatest(F.lit(0.0), F.lit(255.0) * (t - 1))).cast("int")

@@ -218,4 +218,4 @@ def upsert_osm_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     from kiez.streaming.node_upsert import upsert_node_stream
 
     ws = Workspace(spark, root)
-    return upsert_node_stream(spark, f"{root}/osm_node.parquet", ws.path("node_stream"))
+    return upsert_node_stream(spark, root, "osm_node.parquet", ws.path("node_stream"))
