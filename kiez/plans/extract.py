@@ -206,7 +206,7 @@ _KEPT = ", ".join(f"'{k}'" for k in tg.KEPT_KEYS)
 PRUNED_TAGS_SQL = " UNION ALL ".join(
     f"""SELECT '{kind}' AS kind, id,
        flatten(list_transform(range(0, len(tags) // 2),
-               i -> CASE WHEN tags[2 * i + 1] IN ({_KEPT}) THEN [tags[2 * i + 1], tags[2 * i + 2]]
+               lambda i: CASE WHEN tags[2 * i + 1] IN ({_KEPT}) THEN [tags[2 * i + 1], tags[2 * i + 2]]
                          ELSE []::VARCHAR[] END)) AS tags
 FROM ({_CURRENT_SQL.format(table=table)})"""
     for kind, table in osm.TABLES.items())
@@ -219,3 +219,38 @@ def upsert_osm_changes_stream(spark: SparkSession, root: str) -> DataFrame:
 
     ws = Workspace(spark, root)
     return upsert_node_stream(spark, root, "osm_node.parquet", ws.path("node_stream"))
+
+ELEMENT_STATUS_SQL = f"""
+WITH n AS ({_CURRENT_SQL.format(table="osm_node")}),
+w AS ({_CURRENT_SQL.format(table="osm_way")}),
+r AS ({_CURRENT_SQL.format(table="osm_relation")}),
+way_missing AS (
+  SELECT w.id, count(*) FILTER (WHERE n.id IS NULL OR n.lat IS NULL OR n.lon IS NULL) AS n_missing
+  FROM (SELECT id, unnest(nodes) AS ref FROM w) w LEFT JOIN n ON n.id = w.ref
+  GROUP BY w.id
+),
+members AS (
+  SELECT id, unnest(member_types) AS mtype, unnest(member_ids) AS ref FROM r
+),
+rel_missing AS (
+  SELECT m.id, count(*) FILTER (WHERE
+      (m.mtype = 'node' AND n.id IS NULL) OR (m.mtype = 'way' AND w.id IS NULL)) AS n_missing
+  FROM members m
+  LEFT JOIN n ON m.mtype = 'node' AND n.id = m.ref
+  LEFT JOIN w ON m.mtype = 'way' AND w.id = m.ref
+  WHERE m.mtype IN ('node', 'way')
+  GROUP BY m.id
+)
+SELECT 'node' AS kind, id, version, CAST(len(tags) // 2 AS INTEGER) AS n_tags,
+       CASE WHEN lat IS NULL OR lon IS NULL THEN 'no_position' ELSE 'ok' END AS status
+FROM n
+UNION ALL
+SELECT 'way', w.id, w.version, CAST(len(w.tags) // 2 AS INTEGER),
+       CASE WHEN coalesce(m.n_missing, 0) > 0 THEN 'missing_node'
+            WHEN len(w.nodes) < 2 THEN 'too_short' ELSE 'ok' END
+FROM w LEFT JOIN way_missing m ON m.id = w.id
+UNION ALL
+SELECT 'relation', r.id, r.version, CAST(len(r.tags) // 2 AS INTEGER),
+       CASE WHEN coalesce(m.n_missing, 0) > 0 THEN 'missing_member' ELSE 'ok' END
+FROM r LEFT JOIN rel_missing m ON m.id = r.id
+"""
