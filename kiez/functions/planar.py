@@ -814,3 +814,93 @@ def snap_ring(ring: np.ndarray, grid: float) -> np.ndarray:
     keep = np.ones(len(q), dtype=bool)
     keep[1:] = np.any(q[1:] != q[:-1], axis=1)
     return q[keep]
+
+
+# ---------------------------------------------------------- concave hull
+
+def _cross2(o, a, b):
+    return (a[..., 0] - o[..., 0]) * (b[..., 1] - o[..., 1]) - (a[..., 1] - o[..., 1]) * (b[..., 0] - o[..., 0])
+
+
+def _proper_hits(p, q, segs, tol):
+    """Segments of ``segs`` (k, 4) that properly cross segment p-q."""
+    if len(segs) == 0:
+        return False
+    a = segs[:, :2]
+    b = segs[:, 2:]
+    pq = np.broadcast_to(p, a.shape), np.broadcast_to(q, a.shape)
+    d1 = _cross2(a, b, pq[0])
+    d2 = _cross2(a, b, pq[1])
+    d3 = _cross2(pq[0], pq[1], a)
+    d4 = _cross2(pq[0], pq[1], b)
+    return bool(np.any((d1 * d2 < -tol) & (d3 * d4 < -tol)))
+
+
+def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, candidates: int = 8,
+                 areas: np.ndarray | None = None) -> np.ndarray:
+    """Dig inward from the convex hull of ``points`` toward ``target`` of its
+    area.  An edge a-b is replaced by a-p-b through an interior point p when
+    the closed triangle a-b-p holds no other point, no constraint edge or
+    hull edge crosses a-p or p-b, the new edges and the triangle stay out of
+    every footprint interior (``areas``: counter-clockwise footprint edges),
+    and the area stays at least ``target`` times the convex area.  Longest
+    edges are tried first; digging stops when no edge can move.  Returns the
+    ring counter-clockwise, closed.
+    """
+    hull = convex_hull(points)
+    if len(hull) < 3 or target >= 1.0:
+        return np.vstack([hull, hull[:1]]) if len(hull) >= 3 else hull
+    ox, oy = hull[:, 0].min(), hull[:, 1].min()
+    shift = np.array([ox, oy, ox, oy])
+    pts = np.unique(np.asarray(points, float).reshape(-1, 2), axis=0) - (ox, oy)
+    cons = np.asarray(constraints, float).reshape(-1, 4) - shift if len(constraints) else np.zeros((0, 4))
+    fill = np.asarray(areas, float).reshape(-1, 4) - shift if areas is not None and len(areas) else np.zeros((0, 4))
+    ring = [tuple(v) for v in (hull - (ox, oy))]
+    convex = abs(ring_signed_area(np.vstack([np.array(ring), np.array(ring[:1])])))
+    area = convex
+    floor_area = target * convex
+    tol = 1e-12 * max(1.0, convex)
+    fractions = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
+    moved = True
+    while moved:
+        moved = False
+        r = np.array(ring)
+        n = len(r)
+        closed = np.vstack([r, r[:1]])
+        segs = np.hstack([closed[:-1], closed[1:]])
+        loc = locate_points(pts[:, 0], pts[:, 1], segs)
+        inner = pts[loc == 1]
+        if len(inner) == 0:
+            break
+        lengths = np.hypot(segs[:, 2] - segs[:, 0], segs[:, 3] - segs[:, 1])
+        for i in np.argsort(-lengths, kind="stable"):
+            a, b = r[i], r[(i + 1) % n]
+            d = _point_segment_dist(inner[:, 0], inner[:, 1], a[0], a[1], b[0], b[1])
+            for k in np.argsort(d, kind="stable")[:candidates]:
+                p = inner[k]
+                tri = _cross2(a, b, p) / 2.0
+                if tri <= 0 or area - tri < floor_area:
+                    continue
+                c1 = _cross2(a, b, pts)
+                c2 = _cross2(b, p, pts)
+                c3 = _cross2(p, a, pts)
+                corner = (np.all(pts == a, axis=1) | np.all(pts == b, axis=1) | np.all(pts == p, axis=1))
+                if np.any((c1 >= -tol) & (c2 >= -tol) & (c3 >= -tol) & ~corner):
+                    continue
+                if _proper_hits(a, p, cons, tol) or _proper_hits(p, b, cons, tol):
+                    continue
+                if _proper_hits(a, p, segs, tol) or _proper_hits(p, b, segs, tol):
+                    continue
+                if len(fill):
+                    probe = np.vstack([a + fractions[:, None] * (p - a), p + fractions[:, None] * (b - p),
+                                       ((a + b + p) / 3.0)[None, :]])
+                    if np.any(winding(probe[:, 0], probe[:, 1], fill) > 0):
+                        continue
+                ring.insert(i + 1, (float(p[0]), float(p[1])))
+                area -= tri
+                moved = True
+                break
+            if moved:
+                break
+    out = np.array(ring) + (ox, oy)
+    return np.vstack([out, out[:1]])

@@ -62,3 +62,57 @@ def convex_hull_by(df: DataFrame, keys: list[str], geom: str = "geom", points: D
 
 def hull_of_points_array(xy: np.ndarray):
     return planar.hull_shape(xy)
+
+
+SNAP_GRID = 1e-4
+
+
+def _concave_group(target, geom_col, kind_col):
+    def run(key, tbl):
+        shapes = G.shapes_from_arrow(tbl.column(geom_col))
+        kinds = tbl.column(kind_col).to_pylist() if kind_col else ["polygon"] * len(shapes)
+        pts, cons, areas = [], [], []
+        for s, k in zip(shapes, kinds):
+            if not s:
+                continue
+            seg = planar.segments_of(planar.orient_parts(s) if k == "polygon" else s)
+            for p in s:
+                for r in p:
+                    pts.append(np.asarray(r, float))
+            if len(seg):
+                cons.append(seg)
+                if k == "polygon":
+                    areas.append(seg)
+        pts = np.vstack(pts)
+        cons = np.vstack(cons) if cons else np.zeros((0, 4))
+        areas = np.vstack(areas) if areas else np.zeros((0, 4))
+        convex = planar.convex_hull(pts)
+        if len(convex) < 3:
+            gt, parts = planar.hull_shape(pts)
+            return [{"geom_type": gt, "geom": [[r.tolist() for r in p] for p in parts], "area": 0.0,
+                     "convex_area": 0.0}]
+        convex_area = abs(planar.ring_signed_area(np.vstack([convex, convex[:1]])))
+        ring = planar.concave_hull(pts, cons, target, areas=areas)
+        snapped = planar.snap_ring(ring, SNAP_GRID)
+        if len(snapped) < 4 or not planar.is_valid([[planar.orient_ring(snapped, True)]]):
+            snapped = planar.snap_ring(np.vstack([convex, convex[:1]]), SNAP_GRID)
+        snapped = planar.orient_ring(snapped, True)
+        return [{"geom_type": "Polygon", "geom": [[snapped.tolist()]],
+                 "area": abs(planar.ring_signed_area(snapped)), "convex_area": convex_area}]
+    return run
+
+
+def concave_hull_by(df: DataFrame, keys: list[str], target: float, geom: str = "geom",
+                    kind: str | None = None) -> DataFrame:
+    """``keys, geom_type, geom, area, convex_area`` of each group's concave
+    hull: dug inward from the convex hull toward ``target`` of its area
+    without uncovering any input shape, then snapped to a 0.0001 grid.
+    ``kind`` names a column with 'polygon' or 'line' per row (default:
+    all polygons); lines constrain the digging but have no interior.
+
+    Digging is sequential per group, so one group's shapes meet in one task.
+    """
+    cols = keys + [geom] + ([kind] if kind else [])
+    return group_map(df.select(*cols), keys, _concave_group(target, geom, kind),
+                     [T.StructField("geom_type", T.StringType()), T.StructField("geom", G.GEOM),
+                      T.StructField("area", T.DoubleType()), T.StructField("convex_area", T.DoubleType())])

@@ -111,3 +111,23 @@ def test_closeness_on_paths():
     assert two_way[1] == pytest.approx(2 / 3) and two_way[2] == pytest.approx(1) and two_way[3] == pytest.approx(2 / 3)
     one_way = closeness_scores([1, 2], [2, 3], simplify=False)
     assert one_way[1] == 0 and one_way[2] == pytest.approx(0.5) and one_way[3] == pytest.approx(2 / 3)
+
+
+def test_concave_hull_keeps_its_laws():
+    import random
+
+    rng = random.Random(2)
+    shrunk = 0
+    for _ in range(120):
+        fps = [sq(rng.uniform(0, 200), rng.uniform(0, 200), rng.uniform(5, 20)) for _ in range(rng.randint(3, 10))]
+        pts = np.vstack([f[:-1] for f in fps])
+        cons = np.vstack([planar.segments_of([[f]]) for f in fps])
+        target = rng.choice([0.999, 0.99, 0.9, 0.5])
+        ring = planar.concave_hull(pts, cons, target, areas=cons)
+        area = abs(planar.ring_signed_area(ring))
+        convex = abs(planar.ring_signed_area(planar.concave_hull(pts, cons, 1.0)))
+        assert planar.is_valid([[planar.orient_ring(ring, True)]])
+        assert target * convex - 1e-6 <= area <= convex + 1e-6
+        assert all(planar.covers([[ring]], [[f]], True) for f in fps)
+        shrunk += area < convex - 1e-9
+    assert shrunk > 0
