@@ -119,7 +119,10 @@ def test_concave_hull_keeps_its_laws():
     rng = random.Random(2)
     shrunk = 0
     for _ in range(120):
-        fps = [sq(rng.uniform(0, 200), rng.uniform(0, 200), rng.uniform(5, 20)) for _ in range(rng.randint(3, 10))]
+        fps = []
+        for _ in range(rng.randint(3, 10)):
+            w = rng.uniform(5, 20)
+            fps.append(sq(rng.uniform(0, 200), rng.uniform(0, 200), w, w))
         pts = np.vstack([f[:-1] for f in fps])
         cons = np.vstack([planar.segments_of([[f]]) for f in fps])
         target = rng.choice([0.999, 0.99, 0.9, 0.5])
