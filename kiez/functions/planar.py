@@ -281,6 +281,10 @@ def covers(outer_parts, inner_parts, inner_is_area: bool, tol: float = 1e-9) ->
     (boundary contact allowed)."""
     so = segments_of(outer_parts)
     si = segments_of(inner_parts)
+    if len(outer_parts) == 1 and len(outer_parts[0]) == 1 and is_convex_ring(outer_parts[0][0]):
+        # a convex polygon holding every vertex holds their convex hull
+        pts = np.concatenate([r for p in inner_parts for r in p])
+        return bool(np.all(locate_points(pts[:, 0], pts[:, 1], so, tol) >= 0))
     if len(si) == 0:
         pts = np.concatenate([r for p in inner_parts for r in p])
         return bool(np.all(locate_points(pts[:, 0], pts[:, 1], so, tol) >= 0))
@@ -304,6 +308,19 @@ def covers(outer_parts, inner_parts, inner_is_area: bool, tol: float = 1e-9) ->
     return True
 
 
+def is_convex_ring(ring: np.ndarray) -> bool:
+    """True for a closed ring whose turns all go the same way (collinear
+    vertices allowed)."""
+    r = ring[:-1] if len(ring) > 1 and np.all(ring[0] == ring[-1]) else ring
+    if len(r) < 3:
+        return False
+    a = r
+    b = np.roll(r, -1, axis=0)
+    c = np.roll(r, -2, axis=0)
+    cross = (b[:, 0] - a[:, 0]) * (c[:, 1] - b[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - b[:, 0])
+    return bool(np.all(cross >= 0) or np.all(cross <= 0))
+
+
 def _split_segments_against(segs, cutters):
     """Split each edge of ``segs`` wherever it meets an edge of ``cutters``."""
     out = []

@@ -195,10 +195,12 @@ def pois_within_hulls(pois: DataFrame, hulls: DataFrame, hull_key: str = "preclu
                                          F.col("a_shape_id").alias("shape_id"))
 
 
-def adaptive_clusters(pois: DataFrame, pre: DataFrame, eps: float = 35.0, min_pts: int | None = None) -> DataFrame:
+def adaptive_clusters(pois: DataFrame, pre: DataFrame, eps: float = 35.0, min_pts: int | None = None,
+                      members: DataFrame | None = None) -> DataFrame:
     """DBSCAN inside each precluster with that precluster's own min_pts
-    (or a fixed one): ``precluster_id``, POI key, ``cid``, ``is_core``."""
-    members = pois_within_hulls(pois, pre)
+    (or a fixed one): ``precluster_id``, POI key, ``cid``, ``is_core``.
+    ``members`` are the POI-in-hull rows when they are already stored."""
+    members = members if members is not None else pois_within_hulls(pois, pre)
     rows = members.join(pois.select(*POI_JOIN, "geom", *G.BBOX), POI_JOIN)
     shapes = shapes_of(rows, "precluster_id")
     if min_pts is None:

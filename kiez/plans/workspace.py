@@ -91,7 +91,8 @@ class Workspace:
     def adaptive(self) -> DataFrame:
         from kiez.plans import pois as P
 
-        return self.stored("adaptive", lambda: P.adaptive_clusters(self.pois(), self.preclusters()))
+        return self.stored("adaptive", lambda: P.adaptive_clusters(self.pois(), self.preclusters(),
+                                                                   members=self.members_within()))
 
     def hulls(self) -> DataFrame:
         from kiez.plans import pois as P

@@ -49,16 +49,14 @@ def _assemble_relations(batch):
     inners = batch.column(batch.schema.get_field_index("inners")).to_pylist()
     out = []
     for os_, is_ in zip(outers, inners):
-        shells = [planar.orient_ring(planar.close_ring(np.asarray(r, float)), True) for r in (os_ or []) if r]
-        shells = [s for s in shells if len(s) >= 4]
+        shells = [planar.orient_ring(planar.close_ring(np.asarray(r, float)), True)
+                  for r in (os_ or []) if r and len(r) >= 4]
         parts = [[s] for s in shells]
         segs = [planar.segments_of([[s]]) for s in shells]
         for r in (is_ or []):
-            if not r:
+            if not r or len(r) < 4:
                 continue
             h = planar.orient_ring(planar.close_ring(np.asarray(r, float)), False)
-            if len(h) < 4:
-                continue
             for k, sg in enumerate(segs):
                 if planar.locate_points(h[:, 0], h[:, 1], sg).min() >= 0:
                     parts[k].append(h)
@@ -84,28 +82,35 @@ def build_layers(cur: dict[str, DataFrame]) -> DataFrame:
             f"array(array(array(array({G.lon_to_x_sql('lon / 1e7')}, {G.lat_to_y_sql('lat / 1e7')})))) AS geom",
             "tags")).drop("tags")
 
+    rel = tg.with_tag_columns(rels.select("id", "member_types", "member_ids", "member_roles", "tags")).drop("tags")
+    rel = rel.where("type IN ('multipolygon', 'boundary')")
+    members = (rel.selectExpr("id AS rel_id",
+                              "posexplode(arrays_zip(member_types, member_ids, member_roles)) AS (mpos, m)")
+               .selectExpr("rel_id", "mpos", "m.member_types AS mtype", "m.member_ids AS way_id",
+                           "lower(m.member_roles) AS role")
+               .where("mtype = 'way' AND role IN ('outer', 'inner')"))
+    closed = "size(nodes) >= 4 AND nodes[0] = element_at(nodes, -1)"
+
+    # every way that a layer needs (tagged, or a closed member of an area
+    # relation) is resolved to positions once; both way branches and the
+    # relation rings read the same persisted paths
+    needed = (ways.where("size(tags) > 0").select("id")
+              .unionByName(ways.where(closed).join(members.select(F.col("way_id").alias("id")), "id", "left_semi")
+                           .select("id"))
+              .distinct())
+    paths = way_paths(ways.join(needed, "id", "left_semi").select("id", "nodes"), pos).persist()
+
     tagged_ways = tg.with_tag_columns(ways.where("size(tags) > 0").select("id", "nodes", "tags")).drop("tags")
-    paths = way_paths(tagged_ways.select("id", "nodes"), pos)
     area_tag = " OR ".join([f"{k} IS NOT NULL" for k in AREA_KEYS] + ["coalesce(waterway = 'riverbank', false)"])
-    closed = "size(nodes) >= 4 AND nodes[0] = element_at(nodes, -1)"
     w = tagged_ways.selectExpr("*", f"({closed}) AND ({area_tag}) AS is_area").join(paths, "id")
-    way_polys = (w.where("is_area").selectExpr("id", f"{CLOSED_SQL} AS ring", *tag_cols)
-                 .where("size(ring) >= 4")
+    way_polys = (w.where("is_area AND size(path) >= 4").selectExpr("id", f"{CLOSED_SQL} AS ring", *tag_cols)
                  .selectExpr("'polygon' AS layer", "id AS osm_id", "'Polygon' AS geom_type",
                              f"array(array({CCW_SQL})) AS geom", *tag_cols))
     lines = (w.where("NOT is_area AND size(path) >= 2")
              .selectExpr("'line' AS layer", "id AS osm_id", "'LineString' AS geom_type",
                          "array(array(path)) AS geom", *tag_cols))
 
-    rel = tg.with_tag_columns(rels.select("id", "member_types", "member_ids", "member_roles", "tags")).drop("tags")
-    rel = rel.where("type IN ('multipolygon', 'boundary')")
-    members = (rel.selectExpr("id AS rel_id",
-                              "posexplode(arrays_zip(member_types, member_ids, member_roles)) AS (mpos, m)")
-               .selectExpr("rel_id", "mpos", "m.member_types AS mtype", "m.member_ids AS way_id",
-                           "lower(m.member_roles) AS role")
-               .where("mtype = 'way' AND role IN ('outer', 'inner')"))
-    member_ways = ways.where(closed).select("id", "nodes")
-    member_paths = way_paths(member_ways, pos).withColumnRenamed("id", "way_id")
+    member_paths = paths.join(ways.where(closed).select("id"), "id", "left_semi").withColumnRenamed("id", "way_id")
     rings = (members.join(member_paths, "way_id")
              .groupBy("rel_id")
              .agg(F.expr("array_sort(collect_list(struct(mpos, role, path))) AS ms"))
