@@ -254,3 +254,24 @@ SELECT 'relation', r.id, r.version, CAST(len(r.tags) // 2 AS INTEGER),
        CASE WHEN coalesce(m.n_missing, 0) > 0 THEN 'missing_member' ELSE 'ok' END
 FROM r LEFT JOIN rel_missing m ON m.id = r.id
 """
+
+
+def _tag_sql(key: str) -> str:
+    """DuckDB: value after the first occurrence of ``key`` in key position."""
+    return (f"tags[2 * list_filter(range(0, len(tags) // 2), lambda i: tags[2 * i + 1] = '{key}')[1] + 2]")
+
+
+_PROFILE_SQL = " OR ".join(
+    f"coalesce({k} IN ({', '.join(repr(v) for v in vals)}), false)" for k, vals in tg.DEFAULT_PROFILE.items())
+_POOLED = ", ".join(repr(v) for v in sorted({v for vals in tg.DEFAULT_PROFILE.values() for v in vals}))
+_POOLED_SQL = " OR ".join(f"coalesce({k} IN ({_POOLED}), false)" for k in tg.DEFAULT_PROFILE)
+
+PROFILE_MARKS_SQL = f"""
+WITH cur AS ({_CURRENT_SQL.format(table="osm_node")}),
+p AS (
+  SELECT id, {", ".join(f"{_tag_sql(k)} AS {k}" for k in tg.DEFAULT_PROFILE)}
+  FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL AND len(tags) > 0
+)
+SELECT id AS osm_id, {_PROFILE_SQL} AS in_profile, {_POOLED_SQL} AS in_pooled
+FROM p WHERE amenity IS NOT NULL OR shop IS NOT NULL OR leisure IS NOT NULL OR landuse IS NOT NULL
+"""

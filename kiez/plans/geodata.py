@@ -285,3 +285,36 @@ def scan_layer(spark: SparkSession, root: str) -> DataFrame:
     b = boundaries(ws).where("accepted").select("file_name", *G.BBOX)
     cand = sj.grid_pairs(sj.prefixed(stored, "a_"), sj.prefixed(b, "b_"), 1024.0)
     return cand.select(F.col("b_file_name").alias("file_name"), *[F.col("a_" + k).alias(k) for k in P.POI_KEY])
+
+
+# Plain SQL statement of the request validation above (the raw log
+# registered as a view under its own name), used to test the Spark job.
+_DEC = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+REQUEST_LOCATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM aoi_requests),
+t AS (
+  SELECT *, CASE WHEN length(trim(coalesce(custom_location, ''))) > 0 THEN custom_location ELSE location END AS text
+  FROM r
+),
+s AS (SELECT *, string_split(text, ',') AS parts FROM t),
+v AS (
+  SELECT *, len(parts) = 2 AND regexp_full_match(trim(parts[1]), {_DEC})
+            AND regexp_full_match(trim(parts[2]), {_DEC}) AS ok
+  FROM s
+),
+w AS (
+  SELECT *, CASE WHEN ok THEN CAST(trim(parts[1]) AS DOUBLE) END AS lat0,
+            CASE WHEN ok THEN CAST(trim(parts[2]) AS DOUBLE) END AS lon0
+  FROM v
+),
+f AS (
+  SELECT *, coalesce(ok AND lat0 BETWEEN -90 AND 90 AND lon0 BETWEEN -180 AND 180, false) AS valid FROM w
+)
+SELECT request_id, valid,
+       CASE WHEN valid THEN lat0 END AS lat, CASE WHEN valid THEN lon0 END AS lon,
+       CASE WHEN valid THEN 6378137.0 * radians(lon0) END AS x,
+       CASE WHEN valid THEN 6378137.0 * ln(tan(pi() / 4 + radians(lat0) / 2)) END AS y,
+       coalesce(lower(trim(hull_algorithm)), 'concave') AS hull,
+       extend_network_centrality AS centrality, explain, submitted_at
+FROM f
+"""

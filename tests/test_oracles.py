@@ -38,3 +38,26 @@ def test_reprojection_matches_sql(spark, con, extract_dir):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-6)
+
+
+def test_profile_marks_match_sql(spark, con, extract_dir):
+    got = {tuple(r) for r in extract.filter_by_tags(spark, extract_dir).collect()}
+    want = set(con.execute(extract.PROFILE_MARKS_SQL).fetchall())
+    assert got == want
+
+
+def test_request_locations_match_sql(spark, extract_dir):
+    from kiez.plans import geodata
+
+    c = duckdb.connect()
+    c.execute(f"CREATE VIEW aoi_requests AS SELECT * FROM '{extract_dir}/aoi_requests.parquet'")
+    cols = ["request_id", "valid", "lat", "lon", "x", "y", "hull", "centrality", "explain"]
+    got = {r.request_id: tuple(r[c] for c in cols)
+           for r in geodata.parse_request_locations(spark, extract_dir).collect()}
+    want = {r[0]: r[:9] for r in c.execute(geodata.REQUEST_LOCATIONS_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert g[1] == w[1] and g[6:] == w[6:], k
+        for a, b in zip(g[2:6], w[2:6]):
+            assert (a is None and b is None) or abs(a - b) < 1e-6, k
