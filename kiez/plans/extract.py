@@ -72,7 +72,9 @@ def exclude_private(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_buildings(spark: SparkSession, root: str) -> DataFrame:
-    """Building polygons under the production rule and the early notebook rule."""
+    """Building polygons under two rules: ``production`` (any building value,
+    access not 'private') and ``notebook`` (building exactly 'yes', access
+    ignored), the stricter rule used for snapping in exploratory runs."""
     b = Workspace(spark, root).layer("polygon").where("building IS NOT NULL")
     return b.select("osm_id", "building", tg.not_private().alias("production"),
                     (F.col("building") == "yes").alias("notebook"), "area")
