@@ -134,3 +134,16 @@ def test_concave_hull_keeps_its_laws():
         assert all(planar.covers([[ring]], [[f]], True) for f in fps)
         shrunk += area < convex - 1e-9
     assert shrunk > 0
+
+
+def test_street_graph_contraction_keeps_parallel_edges():
+    from kiez.plans.streets import simplify_graph
+
+    # two-way chain a-b-c with a junction at c (c-d, c-e): b is removed
+    src = [1, 2, 2, 3, 3, 4, 3, 5]
+    dst = [2, 1, 3, 2, 4, 3, 5, 3]
+    nodes, edges = simplify_graph(src, dst)
+    assert 2 not in nodes and (1, 3) in edges and (3, 1) in edges
+    # two parallel one-way ways from 1 to 2 stay two edges
+    nodes, edges = simplify_graph([1, 1, 2], [2, 2, 3])
+    assert edges.count((1, 2)) == 2
