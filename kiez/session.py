@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,13 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and read it back: one job, and a lost executor recomputes nothing before
+    it.  (An eager ``checkpoint()`` would run the plan twice.)"""
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
