@@ -277,3 +277,23 @@ def _arrow_type(dt: T.DataType):
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(dt)
+
+
+def points_from_columns(df: DataFrame, x: str | None = None, y: str | None = None, scale: float = 1.0,
+                        text: str | None = None) -> DataFrame:
+    """Add a point ``geom`` and its box from numeric columns (``x``, ``y``,
+    divided by ``scale``, e.g. 1e7 for scaled integer degrees) or from
+    ``POINT (x y)`` text; unparsable text gives a NULL point."""
+    if text is not None:
+        pat = r"^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$"
+        df = df.select("*", F.regexp_extract(F.col(text), pat, 1).alias("_px"),
+                       F.regexp_extract(F.col(text), pat, 2).alias("_py"))
+        xs = "try_cast(nullif(_px, '') AS DOUBLE)"
+        ys = "try_cast(nullif(_py, '') AS DOUBLE)"
+    else:
+        xs = f"(CAST({x} AS DOUBLE) / CAST({float(scale)!r} AS DOUBLE))"
+        ys = f"(CAST({y} AS DOUBLE) / CAST({float(scale)!r} AS DOUBLE))"
+    geom = f"CASE WHEN {xs} IS NOT NULL AND {ys} IS NOT NULL THEN array(array(array(array({xs}, {ys})))) END"
+    d = df.selectExpr("*", f"{geom} AS geom").drop("_px", "_py")
+    return d.selectExpr("*", "geom[0][0][0][0] AS xmin", "geom[0][0][0][1] AS ymin",
+                        "geom[0][0][0][0] AS xmax", "geom[0][0][0][1] AS ymax")

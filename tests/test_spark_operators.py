@@ -114,3 +114,12 @@ def test_scores_follow_the_hit_rule(spark):
     assert (r5.hit_rate_manual, r5.hit_rate_calculated, r5.intersection) == (100.0, 100.0, 50.0)
     r3 = A.score_against_truth(prep(truth), prep(calc3), town).collect()[0]
     assert (r3.hit_rate_manual, r3.hit_rate_calculated, r3.intersection) == (0.0, 0.0, 30.0)
+
+
+def test_points_from_columns_and_text(spark):
+    df = spark.createDataFrame([(473720000, 85410000, "POINT (8.541 47.372)"), (None, 1, "POINT(bad)")],
+                               "lat long, lon long, wkt string")
+    a = G.points_from_columns(df, "lon", "lat", scale=1e7).collect()
+    assert a[0].geom == [[[[8.541, 47.372]]]] and a[1].geom is None
+    b = G.points_from_columns(df, text="wkt").collect()
+    assert b[0].geom == [[[[8.541, 47.372]]]] and b[1].geom is None
