@@ -10,8 +10,6 @@ and Catalyst can prune on it without touching the nested data.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

@@ -43,8 +43,6 @@ CCW_SQL = f"CASE WHEN {G.ring_area_sql('ring')} < 0 THEN reverse(ring) ELSE ring
 
 
 def _assemble_relations(batch):
-    import pyarrow as pa
-
     outers = batch.column(batch.schema.get_field_index("outers")).to_pylist()
     inners = batch.column(batch.schema.get_field_index("inners")).to_pylist()
     out = []

@@ -1,11 +1,9 @@
 import itertools
 import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from kiez.functions import geometry as G
-from kiez.functions import planar
 from kiez.operators import spatial_join as sj
 from kiez.operators.components import connected_components
 from kiez.operators.dbscan import dbscan_shapes
