@@ -277,12 +277,17 @@ def filter_at_points(spark: SparkSession, root: str) -> DataFrame:
 def scan_layer(spark: SparkSession, root: str) -> DataFrame:
     """Stored POIs whose footprint box meets an accepted boundary's box.
 
-    The boxes pair through the grid join on the stored, Z-ordered POI table,
-    so only the columns and files the boxes need are read."""
+    The overall box of the accepted boundaries (one aggregate row) becomes a
+    literal filter that Spark pushes into the Parquet scan of the Z-ordered
+    POI table, so files and row groups outside it are skipped; the grid join
+    then pairs each POI box with each boundary box exactly."""
     ws = Workspace(spark, root)
     ws.pois()
-    stored = P.scan_layer(spark, ws.path("pois")).select(*P.POI_KEY, *G.BBOX)
     b = boundaries(ws).where("accepted").select("file_name", *G.BBOX)
+    extent = b.agg(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).collect()[0]
+    if extent[0] is None:
+        return spark.createDataFrame([], "file_name string, source_kind string, source_id bigint, building_id bigint")
+    stored = P.scan_layer(spark, ws.path("pois"), tuple(extent)).select(*P.POI_KEY, *G.BBOX)
     cand = sj.grid_pairs(sj.prefixed(stored, "a_"), sj.prefixed(b, "b_"), 1024.0)
     return cand.select(F.col("b_file_name").alias("file_name"), *[F.col("a_" + k).alias(k) for k in P.POI_KEY])
 
