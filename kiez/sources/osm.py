@@ -147,11 +147,12 @@ def upsert_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
             .select("kind", "id", F.col("_r.version").alias("version"), F.col("_r.ts").alias("ts")))
 
 
-def merge_osm_versions(spark: SparkSession, root: str, out: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
-    """Build the current table from rows before ``cutoff`` (UTC), store it,
-    then upsert every later row into the stored table."""
+def merge_osm_versions(spark: SparkSession, root: str, out: str, cutoff: str = "2020-01-01T00:00:00Z") -> DataFrame:
+    """Build the current table from rows before ``cutoff`` (an ISO instant
+    with its zone, independent of the session time zone), store it, then
+    upsert every later row into the stored table."""
     raw = read_elements(spark, root)
-    t = F.to_timestamp(F.lit(cutoff))
+    t = F.lit(cutoff).cast("timestamp")
     early = {k: current_versions(v.filter(F.col("ts") < t)) for k, v in raw.items()}
     _kind_rows(early).write.mode("overwrite").parquet(f"{out}/base")
     stored = spark.read.parquet(f"{out}/base")

@@ -61,3 +61,9 @@ def test_request_locations_match_sql(spark, extract_dir):
         assert g[1] == w[1] and g[6:] == w[6:], k
         for a, b in zip(g[2:6], w[2:6]):
             assert (a is None and b is None) or abs(a - b) < 1e-6, k
+
+
+def test_merged_versions_equal_a_full_load(spark, con, extract_dir):
+    got = {(r.kind, r.id, r.version) for r in extract.merge_osm_versions(spark, extract_dir).collect()}
+    want = {(k, i, v) for k, i, v, _, _ in con.execute(extract.ELEMENT_STATUS_SQL).fetchall()}
+    assert got == want
