@@ -35,6 +35,13 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder itself (Spark adds a per-application subfolder to
+    the checkpoint directory); results that must outlive an application,
+    such as resumable searches, live here."""
+    return storage_root(spark).rsplit("/", 1)[0]
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a stored table under the storage root."""
     return f"{storage_root(spark)}/tables/{name}"
