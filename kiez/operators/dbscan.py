@@ -37,9 +37,18 @@ def neighbour_pairs(shapes: DataFrame, eps: float, group: str | None = None, cel
                          condition=F.col("a_nid") < F.col("b_nid"))
     tile = F.struct(F.floor(F.col("a_xmin") / TILE).alias("i"), F.floor(F.col("a_ymin") / TILE).alias("j"))
     cand = cand.withColumn("tile", tile)
+    # boxes farther apart than eps cannot hold a pair; if the box around both
+    # shapes has a diagonal of at most eps, every point pair is within eps
+    e2 = float(eps) * float(eps)
+    cand = cand.where(f"pow(greatest(0D, b_xmin - a_xmax, a_xmin - b_xmax), 2) + "
+                      f"pow(greatest(0D, b_ymin - a_ymax, a_ymin - b_ymax), 2) <= {e2!r}D")
+    diag2 = ("pow(greatest(a_xmax, b_xmax) - least(a_xmin, b_xmin), 2) + "
+             "pow(greatest(a_ymax, b_ymax) - least(a_ymin, b_ymin), 2)")
+    sure = cand.where(f"{diag2} <= {e2!r}D").select("a_nid", "b_nid", "tile")
     keep = ["a_nid", "b_nid", "tile"]
-    d = sj.with_distance(cand.select(*keep, "a_geom", "b_geom", "a_is_area", "b_is_area"), keep=keep)
-    return d.where(F.col("distance") <= eps).select("a_nid", "b_nid", "tile")
+    unsure = cand.where(f"{diag2} > {e2!r}D").select(*keep, "a_geom", "b_geom", "a_is_area", "b_is_area")
+    d = sj.with_distance(unsure, keep=keep).where(F.col("distance") <= eps).select("a_nid", "b_nid", "tile")
+    return sure.unionByName(d)
 
 
 def dbscan_shapes(shapes: DataFrame, eps: float, min_pts, group: str | None = None) -> DataFrame:
