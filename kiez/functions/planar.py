@@ -921,3 +921,35 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, can
                 break
     out = np.array(ring) + (ox, oy)
     return np.vstack([out, out[:1]])
+
+
+def locate_points_batch(px, py, seg_list, tol: float = 1e-9, budget: int = 2_000_000) -> np.ndarray:
+    """``locate_points`` for many (point, polygon) pairs at once: 1 inside,
+    0 on the boundary, -1 outside (even-odd), vectorised over padded edges."""
+    n = len(seg_list)
+    out = np.full(n, -1, dtype=np.int32)
+    if n == 0:
+        return out
+    px = np.asarray(px, dtype=float)
+    py = np.asarray(py, dtype=float)
+    sizes = np.array([max(1, len(s)) for s in seg_list])
+    order = np.argsort(sizes, kind="stable")
+    start = 0
+    while start < n:
+        stop = start + 1
+        while stop < n and sizes[order[stop]] * (stop - start + 1) <= budget:
+            stop += 1
+        idx = order[start:stop]
+        sb = _pad([seg_list[i] for i in idx], int(sizes[idx].max()))
+        qx = px[idx][:, None]
+        qy = py[idx][:, None]
+        x1, y1, x2, y2 = (sb[:, :, i] for i in range(4))
+        crosses = (y1 > qy) != (y2 > qy)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xi = x1 + (qy - y1) * (x2 - x1) / (y2 - y1)
+        inside = np.sum(crosses & (qx < xi), axis=1) % 2 == 1
+        d = _point_segment_dist(qx, qy, x1, y1, x2, y2)
+        on = np.any(np.where(np.isnan(d), np.inf, d) <= tol, axis=1)
+        out[idx] = np.where(on, 0, np.where(inside, 1, -1))
+        start = stop
+    return out

@@ -117,10 +117,7 @@ def _locate_batch(px, py, b_geom):
         xs = batch.column(batch.schema.get_field_index(px)).to_numpy(zero_copy_only=False)
         ys = batch.column(batch.schema.get_field_index(py)).to_numpy(zero_copy_only=False)
         gb = G.shapes_from_arrow(batch.column(batch.schema.get_field_index(b_geom)))
-        out = np.empty(len(xs), dtype=np.int32)
-        for i, (x, y, g) in enumerate(zip(xs, ys, gb)):
-            out[i] = planar.locate_points([x], [y], planar.segments_of(g))[0]
-        return {"location": out}
+        return {"location": planar.locate_points_batch(xs, ys, [planar.segments_of(g) for g in gb])}
     return fn
 
 
