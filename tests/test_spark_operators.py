@@ -121,3 +121,27 @@ def test_points_from_columns_and_text(spark):
     assert a[0].geom == [[[[8.541, 47.372]]]] and a[1].geom is None
     b = G.points_from_columns(df, text="wkt").collect()
     assert b[0].geom == [[[[8.541, 47.372]]]] and b[1].geom is None
+
+
+def _shapes(spark, rows, key="k"):
+    df = spark.createDataFrame(rows, f"grp string, {key} long, geom " + G.GEOM.simpleString())
+    return df.select("*", *G.bbox_columns("geom"))
+
+
+def test_dissolve_merges_overlaps_and_keeps_corner_touches_apart(spark):
+    rows = [("a", 1, square(0, 0, 10)), ("a", 2, square(5, 5, 10)),
+            ("b", 3, square(0, 0, 10)), ("b", 4, square(10, 10, 10)),
+            ("b", 5, square(0, 0, 10))]
+    out = A.dissolve(_shapes(spark, rows), ["grp"], "k").select("grp", G.polygon_area("geom").alias("area"))
+    got = sorted((r.grp, round(r.area, 6)) for r in out.collect())
+    assert got == [("a", 175.0), ("b", 100.0), ("b", 100.0)]
+
+
+def test_sanitize_unions_simplifies_and_ranks_parts(spark):
+    parts = spark.createDataFrame(
+        [(1, 1, 0, square(0, 0, 100)), (1, 2, 0, square(50, 0, 100)), (2, 3, 0, square(500, 500, 20))],
+        "precluster_id long, cid long, k int, geom " + G.GEOM.simpleString())
+    parts = parts.select("*", *G.bbox_columns("geom"))
+    out = A.sanitize(parts, []).collect()
+    assert sorted(round(r.area, 6) for r in out) == [400.0, 15000.0]
+    assert all(r.n_holes == 0 for r in out)
