@@ -157,3 +157,35 @@ def test_cluster_counts_agree(spark, ws, data_dir):
     r = clustering.count_clusters(spark, os.path.join(data_dir, "sf0.001")).collect()[0]
     assert r.n_fixed == ws.fixed_clusters().where("cid IS NOT NULL").select("cid").distinct().count()
     assert r.n_preclusters == ws.preclusters().count()
+
+
+def test_box_scan_equals_all_box_pairs(spark, ws, data_dir):
+    from kiez.plans import geodata
+
+    root = os.path.join(data_dir, "sf0.001")
+    pois = ws.pois().select("source_kind", "source_id", "building_id", "xmin", "ymin", "xmax", "ymax").collect()
+    bnd = geodata.boundaries(ws).where("accepted").select("file_name", "xmin", "ymin", "xmax", "ymax").collect()
+    want = {(b.file_name, p.source_kind, p.source_id, p.building_id) for b in bnd for p in pois
+            if p.xmin <= b.xmax and b.xmin <= p.xmax and p.ymin <= b.ymax and b.ymin <= p.ymax}
+    got = {tuple(r) for r in geodata.scan_layer(spark, root).collect()}
+    assert got == want
+
+
+def test_radius_selection_equals_direct(spark, ws, data_dir):
+    from kiez.plans import geodata
+
+    root = os.path.join(data_dir, "sf0.001")
+    req = geodata.requests(ws).where("valid").select("request_id", "x", "y").collect()
+    pre = ws.preclusters().select("precluster_id", "geom").toArrow()
+    ids = pre.column("precluster_id").to_pylist()
+    shapes = G.shapes_from_arrow(pre.column("geom"))
+    want = {}
+    for r in req:
+        pt = np.array([[r.x, r.y, r.x, r.y]])
+        for pid, s in zip(ids, shapes):
+            d = planar.shape_distances([pt], [False], [_edge_array(s)], [True])[0]
+            if d <= 2000.0:
+                far = max(float(np.hypot(v[0] - r.x, v[1] - r.y)) for p in s for ring in p for v in ring)
+                want[(r.request_id, pid)] = far <= 2000.0
+    got = {(r.request_id, r.precluster_id): r.within for r in geodata.filter_by_radius(spark, root).collect()}
+    assert got == want
