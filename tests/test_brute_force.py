@@ -189,3 +189,24 @@ def test_radius_selection_equals_direct(spark, ws, data_dir):
                 want[(r.request_id, pid)] = far <= 2000.0
     got = {(r.request_id, r.precluster_id): r.within for r in geodata.filter_by_radius(spark, root).collect()}
     assert got == want
+
+
+def test_water_removal_equals_direct(spark, ws, data_dir):
+    from kiez.plans import aois
+    from kiez.plans.extract import water_polygons
+
+    root = os.path.join(data_dir, "sf0.001")
+    hulls = ws.hulls().where("geom_type = 'Polygon'").select("precluster_id", "cid", "geom").toArrow()
+    water = water_polygons(ws).select("geom").toArrow()
+    hs = G.shapes_from_arrow(hulls.column("geom"))
+    ws_shapes = G.shapes_from_arrow(water.column("geom"))
+    want = {}
+    for pid, cid, h in zip(hulls.column("precluster_id").to_pylist(), hulls.column("cid").to_pylist(), hs):
+        met = [w for w in ws_shapes
+               if planar.shape_distances([_edge_array(h)], [True], [_edge_array(w)], [True])[0] == 0]
+        cut = [part for w in met for part in w]
+        want[(pid, cid)] = (len(met), planar.polygon_area(planar.difference(h, cut) if cut else h))
+    got = {(r.precluster_id, r.cid): (r.n_water, r.area) for r in aois.subtract_water(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, area) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(area, abs=1e-6)
