@@ -210,3 +210,14 @@ def test_water_removal_equals_direct(spark, ws, data_dir):
     assert got.keys() == want.keys()
     for k, (n, area) in want.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(area, abs=1e-6)
+
+
+def test_merged_hulls_equal_direct_union(spark, ws, data_dir):
+    from kiez.plans import aois
+
+    root = os.path.join(data_dir, "sf0.001")
+    hulls = ws.hulls().where("geom_type = 'Polygon'").select("geom").toArrow()
+    union = planar.union([s for s in G.shapes_from_arrow(hulls.column("geom"))])
+    want = sorted(round(planar.polygon_area([p]), 4) for p in union)
+    got = sorted(round(r.area, 4) for r in aois.merge_overlapping(spark, root).collect())
+    assert got == want
