@@ -221,3 +221,38 @@ def test_merged_hulls_equal_direct_union(spark, ws, data_dir):
     want = sorted(round(planar.polygon_area([p]), 4) for p in union)
     got = sorted(round(r.area, 4) for r in aois.merge_overlapping(spark, root).collect())
     assert got == want
+
+
+def test_single_linkage_groups_equal_direct(spark, ws, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    keys, segs, t = _pois(ws)
+    shapes = G.shapes_from_arrow(t.column("geom"))
+    n = len(keys)
+    d = planar.shape_distances([segs[i] for i in range(n) for _ in range(n)], [True] * n * n,
+                               [segs[j] for _ in range(n) for j in range(n)], [True] * n * n).reshape(n, n)
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i in range(n):
+        for j in range(i + 1, n):
+            if d[i, j] <= 100.0:
+                a, b = find(i), find(j)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i in range(n):
+        groups.setdefault(find(i), []).append(i)
+    want = {}
+    for rows in groups.values():
+        pts = np.vstack([ring for i in rows for p in shapes[i] for ring in p])
+        hull = planar.convex_hull(pts)
+        area = abs(planar.ring_signed_area(np.vstack([hull, hull[:1]]))) if len(hull) >= 3 else 0.0
+        want[min(keys[i][1] for i in rows)] = (len(rows), area)
+    got = {r.group_id: (r.n_members, r.hull_area) for r in clustering.cluster_within(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, (m, area) in want.items():
+        assert got[k][0] == m and got[k][1] == pytest.approx(area)
