@@ -256,3 +256,23 @@ def test_single_linkage_groups_equal_direct(spark, ws, data_dir):
     assert got.keys() == want.keys()
     for k, (m, area) in want.items():
         assert got[k][0] == m and got[k][1] == pytest.approx(area)
+
+
+def test_dissolve_per_precluster_equals_direct(spark, ws, data_dir):
+    from kiez.plans import aois
+
+    root = os.path.join(data_dir, "sf0.001")
+    keys, _, t = _pois(ws)
+    index = {k: i for i, k in enumerate(keys)}
+    shapes = G.shapes_from_arrow(t.column("geom"))
+    members = {}
+    for r in ws.fixed_clusters(100.0, 3).where("cid IS NOT NULL").collect():
+        members.setdefault(r.cid, []).append(index[(r.source_kind, r.source_id, r.building_id)])
+    want = {}
+    for pid, rows in members.items():
+        u = planar.union([shapes[i] for i in rows])
+        want[pid] = (len(rows), planar.polygon_area(u), len(u))
+    got = {r.precluster_id: (r.n_members, r.area, r.n_parts) for r in aois.dissolve_by(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, (m, area, parts) in want.items():
+        assert got[k][0] == m and got[k][1] == pytest.approx(area) and got[k][2] == parts
