@@ -276,3 +276,25 @@ def test_dissolve_per_precluster_equals_direct(spark, ws, data_dir):
     assert got.keys() == want.keys()
     for k, (m, area, parts) in want.items():
         assert got[k][0] == m and got[k][1] == pytest.approx(area) and got[k][2] == parts
+
+
+def test_core_distances_and_cluster_cut_equal_direct(spark, ws):
+    dists = {}
+    for r in optics.neighbour_table(ws).collect():
+        dists.setdefault(tuple(r.a_k), []).append(r.distance)
+    for r in optics.core_table(ws).collect():
+        ds = sorted(dists.get(tuple(r.k), []))
+        assert r.n_in_range == len(ds)
+        assert (r.core_dist is None and len(ds) < 2) or r.core_dist == pytest.approx(ds[1])
+    rows = sorted(optics.order_table(ws).collect(), key=lambda r: r.pos)
+    want, run = {}, []
+    for r in rows + [None]:
+        if r is None or r.reach_dist is None or r.reach_dist > 50.0:
+            if len(run) >= 3:
+                for x in run:
+                    want[x.pos] = run[0].pos
+            run = []
+        if r is not None:
+            run.append(r)
+    got = {r.pos: r.cluster_id for r in optics.cluster_table(ws).collect()}
+    assert got == want
