@@ -298,3 +298,21 @@ def test_core_distances_and_cluster_cut_equal_direct(spark, ws):
             run.append(r)
     got = {r.pos: r.cluster_id for r in optics.cluster_table(ws).collect()}
     assert got == want
+
+
+def test_exported_areas_equal_direct_sanitising(spark, ws, data_dir):
+    from kiez.plans import aois
+
+    root = os.path.join(data_dir, "sf0.001")
+    free = aois.water_free_hulls(ws).select("geom").toArrow()
+    parts = [[p] for s in G.shapes_from_arrow(free.column("geom")) if s for p in s]
+    want = []
+    for part in planar.union(parts):
+        rings = [planar.simplify_ring(r, 5.0) for r in part]
+        if len(rings[0]) < 4:
+            continue
+        kept = planar.orient_parts([[rings[0]] + [r for r in rings[1:] if len(r) >= 4]])
+        if planar.is_valid(kept):
+            want.append(round(planar.polygon_area(kept), 4))
+    got = sorted(round(r.area, 4) for r in aois.export_aois(spark, root).collect())
+    assert got == sorted(want)
