@@ -316,3 +316,19 @@ def test_exported_areas_equal_direct_sanitising(spark, ws, data_dir):
             want.append(round(planar.polygon_area(kept), 4))
     got = sorted(round(r.area, 4) for r in aois.export_aois(spark, root).collect())
     assert got == sorted(want)
+
+
+def test_candidates_follow_chosen_preclusters(spark, ws, data_dir):
+    from kiez.plans import geodata
+
+    root = os.path.join(data_dir, "sf0.001")
+    per_hull = {}
+    for r in ws.members_within().collect():
+        per_hull[r.precluster_id] = per_hull.get(r.precluster_id, 0) + 1
+    chosen = {}
+    for r in geodata.filter_by_radius(spark, root).collect():
+        chosen.setdefault(r.request_id, []).append(r.precluster_id)
+    for r in geodata.has_candidates(spark, root).collect():
+        pres = chosen.get(r.request_id, [])
+        n = sum(per_hull.get(p, 0) for p in pres)
+        assert (r.n_preclusters, r.n_pois, r.has_candidates) == (len(pres), n, n > 0)
