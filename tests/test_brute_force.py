@@ -332,3 +332,17 @@ def test_candidates_follow_chosen_preclusters(spark, ws, data_dir):
         pres = chosen.get(r.request_id, [])
         n = sum(per_hull.get(p, 0) for p in pres)
         assert (r.n_preclusters, r.n_pois, r.has_candidates) == (len(pres), n, n > 0)
+
+
+def test_cluster_colours_follow_the_rank_formula(spark, ws, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    rows = clustering.color_clusters(spark, root).collect()
+    ids = sorted({r.cid for r in rows if r.cid is not None})
+    for r in rows:
+        if r.cid is None:
+            assert r.color == "#red"
+            continue
+        t = 2 * ids.index(r.cid) / len(ids)
+        b = int(max(0, 255 * (1 - t)))
+        red = int(max(0, 255 * (t - 1)))
+        assert r.color == f"rgb({red}, {255 - b - red}, {b})"
