@@ -11,21 +11,31 @@ or a ``struct(group, id)``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiez.session import cut_lineage
+from kiez.session import cut_lineage, ship_package
 
 MAX_ROUNDS = 64
+OUTPUT_ROWS = 65_536
+
+
+def _vertices(column: pa.Array) -> list:
+    """Vertex ids as hashable, orderable values; a struct becomes a tuple."""
+    values = column.to_pylist()
+    return [tuple(v.values()) for v in values] if pa.types.is_struct(column.type) else values
 
 
 def _local_contract(edges: DataFrame) -> DataFrame:
     """Per partition: union-find over the edges present, emitting
     ``(u, v)`` = (root, member) with root < member."""
-    schema = edges.schema
 
-    def run(rows):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
+        schema = None
 
         def find(x):
             root = x
@@ -35,21 +45,23 @@ def _local_contract(edges: DataFrame) -> DataFrame:
                 parent[x], x = root, parent[x]
             return root
 
-        for r in rows:
-            a, b = r[0], r[1]
-            parent.setdefault(a, a)
-            parent.setdefault(b, b)
-            ra, rb = find(a), find(b)
-            if ra != rb:
-                if rb < ra:
-                    ra, rb = rb, ra
-                parent[rb] = ra
-        for x in list(parent):
-            r = find(x)
-            if r != x:
-                yield (r, x)
-
-    return edges.rdd.mapPartitions(run).toDF(schema)
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(_vertices(batch.column(0)), _vertices(batch.column(1)), strict=True):
+                ra, rb = find(parent.setdefault(a, a)), find(parent.setdefault(b, b))
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+        members = [x for x in parent if parent[x] != x]
+        for at in range(0, len(members), OUTPUT_ROWS):
+            part = members[at:at + OUTPUT_ROWS]
+            sides = [map(find, part), part]
+            if pa.types.is_struct(schema.field(0).type):
+                names = [f.name for f in schema.field(0).type]
+                sides = [[dict(zip(names, v, strict=True)) for v in side] for side in sides]
+            yield pa.RecordBatch.from_arrays([pa.array(list(side), f.type) for side, f in zip(sides, schema, strict=True)],
+                                             schema=schema)
+
+    return edges.mapInArrow(run, edges.schema)
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -71,6 +83,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     locally and the global rounds only resolve links between tiles.  Raises
     if the rounds do not converge rather than returning partial labels.
     """
+    ship_package(edges.sparkSession)
     cols = [F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")]
     if locality:
         e = edges.select(*cols, locality).where("u != v")
