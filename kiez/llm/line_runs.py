@@ -1,9 +1,9 @@
 """Removal of lines that many documents share, with levelled sorted runs.
 
 How many documents hold each line is kept in runs: tables of line hashes and
-counts, sorted by hash.  Each batch of documents first drops the lines that the
-runs already know as frequent (an anti-join), counts the rest and adds them as a
-run of the lowest level.  When a level is full, its runs are merged into one run
+counts, sorted by hash.  Each batch of documents is counted, leaves out the lines
+that the runs already know as frequent (an anti-join) and adds the rest as a run of
+the lowest level.  When a level is full, its runs are merged into one run
 of the next, so few runs have to be read however many batches there were.
 
 Lines are compared by 64-bit hashes of their keys.  Among 10^10 different lines,
@@ -53,9 +53,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch: ``line`` (hash) and ``documents`` (how many hold it); lines may repeat."""
+        counts = lines.groupBy("line").agg(F.sum("documents").alias("documents"))
         if self.levels:
-            lines = lines.join(self.frequent(), "line", "left_anti")
-        self._store(0, lines.groupBy("line").agg(F.sum("documents").alias("documents")))
+            counts = counts.join(self.frequent(), "line", "left_anti")
+        self._store(0, counts)
 
     def _store(self, level: int, counts: DataFrame) -> None:
         if level == len(self.levels):
