@@ -12,6 +12,7 @@ without a prefix space.  Added tokens written out in a text become their ids,
 as they do there.
 """
 
+import hashlib
 import heapq
 import json
 import os
@@ -33,8 +34,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 WIDE_GAP = re.compile(r" (?=\s|\Z)(?<=\s )")
 NO_RANK = np.iinfo(np.int32).max
 WIDEST = 32  # longer pieces are merged one by one with a heap
-CACHED_CHUNKS = 800_000
-LEXICON_WORDS = 50_000
+CACHED_CHUNKS = 400_000
+LEAST_SHARE = 1 / 100_000
 LEXICON_WORD_BYTES = 64
 
 
@@ -343,33 +344,38 @@ class Encoder:
             yield out
 
 
-def frequent_chunks(docs: DataFrame, text: str = "text", size: int = LEXICON_WORDS) -> DataFrame:
-    """The ``size`` chunks that most often follow a space in all texts, with their counts."""
-    chunks = docs.select(F.explode(F.slice(F.split(text, " "), 2, 2**31 - 1)).alias("chunk"))
-    return (chunks.where(F.octet_length("chunk") < LEXICON_WORD_BYTES).groupBy("chunk").count()
-            .orderBy(F.desc("count"), "chunk").limit(size))
+def frequent_chunks(docs: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
+    """Chunks after a space that make up at least ``least_share`` of all such chunks.
+
+    There are at most ``1 / least_share``, however large the corpus is.
+    """
+    chunks = F.slice(F.split(text, " "), 2, 2**31 - 1)
+    total = docs.select(F.sum(F.size(chunks))).first()[0] or 0
+    return (docs.select(F.explode(chunks).alias("chunk")).where(F.octet_length("chunk") < LEXICON_WORD_BYTES)
+            .groupBy("chunk").count().where(F.col("count") >= least_share * total).select("chunk"))
 
 
 def compile_lexicon(docs: DataFrame, merges: MergeTable, text: str = "text",
-                    size: int = LEXICON_WORDS) -> "WordTransducer":
-    """Transducer over the corpus's frequent chunks; at most ``size`` short words reach the driver."""
-    chunks = [r["chunk"] for r in frequent_chunks(docs, text, size).collect()]
+                    least_share: float = LEAST_SHARE) -> "WordTransducer":
+    """Transducer over the corpus's frequent chunks; at most ``1 / least_share`` short words reach the driver."""
+    chunks = [r["chunk"] for r in frequent_chunks(docs, text, least_share).collect()]
     ids = Encoder(merges).encode(" " + c for c in chunks)
     return WordTransducer.compile({(" " + c).encode(): b"".join(x) for c, x in zip(chunks, ids, strict=True)})
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "text",
-                     lexicon_size: int = LEXICON_WORDS) -> DataFrame:
+def _shared_model(docs: DataFrame, vocabulary: str | None, text: str):
+    """Merge table and lexicon for the executors, as a broadcast variable of a few megabytes."""
+    ship_package(docs.sparkSession)
+    merges = MergeTable(vocabulary or default_vocabulary())
+    return docs.sparkSession.sparkContext.broadcast((merges, compile_lexicon(docs, merges, text).store.tobytes()))
+
+
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to every row; a null or empty text has none.
 
-    ``lexicon_size`` bounds the compiled lexicon, not the result: other words
-    are merged exactly.  A column that is called ``token_ids`` already is replaced.
+    A column that is called ``token_ids`` already is replaced.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    merges = MergeTable(vocabulary or default_vocabulary())
-    lexicon = compile_lexicon(docs, merges, text, lexicon_size)
-    model = spark.sparkContext.broadcast((merges, lexicon.store.tobytes()))
+    model = _shared_model(docs, vocabulary, text)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -381,6 +387,10 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
     return docs.withColumn("token_ids", ids(F.col(text)))
 
 
+def decode_ids(tokens: list[bytes], ids: list[int]) -> str:
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def decode_documents(docs: DataFrame, vocabulary: str | None = None, ids: str = "token_ids",
                      text: str = "decoded") -> DataFrame:
     """Add the text that each row's ids stand for; bytes that are no UTF-8 become U+FFFD."""
@@ -390,7 +400,30 @@ def decode_documents(docs: DataFrame, vocabulary: str | None = None, ids: str =
 
     @F.pandas_udf("string")
     def decoded(batch: pd.Series) -> pd.Series:
-        of = tokens.value.__getitem__
-        return pd.Series([b"".join(map(of, x.tolist())).decode("utf-8", "replace") for x in batch], dtype=object)
+        return pd.Series([decode_ids(tokens.value, x.tolist()) for x in batch], dtype=object)
 
     return docs.withColumn(text, decoded(F.coalesce(ids, F.expr("array()"))))
+
+
+def round_trip_digests(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
+    """Encode and decode every text, and add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The digests are of the ids, written in decimal with commas between, and of the decoded text.
+    """
+    model = _shared_model(docs, vocabulary, text)
+
+    @F.pandas_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table, raw = model.value
+        encoder = Encoder(table, WordTransducer.mapped(raw))
+        decimal = [str(i) for i in range(table.size)]
+        for batch in batches:
+            rows = []
+            for views in encoder.encode(batch):
+                ids = np.frombuffer(b"".join(views), "<u4").tolist()
+                written = ",".join(map(decimal.__getitem__, ids))
+                decoded = decode_ids(table.token_bytes, ids)
+                rows.append((len(ids), hashlib.sha256(written.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.withColumn("_digests", digests(F.col(text))).select("*", "_digests.*").drop("_digests")

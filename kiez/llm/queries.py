@@ -57,11 +57,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return bpe.decode_documents(encoded).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip_digests(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
