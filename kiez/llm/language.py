@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from kiez.session import ship_package
 
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 500
 ROUNDS = 4
 UNDETERMINED = "und"
 LONGEST_PIECE = 8
 LONGEST_WORD = 24  # longer words are scored in parts
 SMOOTHING = 0.1
-KNOWN_TOKENS = 500_000
-SLICE = 2_000_000
+KNOWN_TOKENS = 150_000
+SLICE = 1_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 BASE = np.uint64(1_000_003)
 

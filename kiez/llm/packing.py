@@ -25,6 +25,7 @@ from kiez.llm.bpe import SPLIT, MergeTable, default_vocabulary
 from kiez.session import cut_lineage, ship_package
 
 SEQUENCE = 2048
+PIECES_AT_ONCE = 1000
 
 
 def plan_bins(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[int, int, int, int, int, int]]:
@@ -111,21 +112,27 @@ def tokenised_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: in
         ranks, added = table.value
         encoding = tiktoken.Encoding("pieces", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=added)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        rows: list[tuple] = []
+
+        def stored() -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            batch = pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+            rows.clear()
+            return batch
+
         for batch in batches:
-            rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
-                start, length = 0, len(ids) % capacity or capacity
-                piece = 0
+                start, length, piece = 0, len(ids) % capacity or capacity, 0
                 while start < len(ids):
                     part = ids[start:start + length]
                     row = (doc_id, piece, start, length, zlib.crc32(part.tobytes()), task, int(seen[length]))
                     rows.append((*row, part.astype(np.int32)) if keep_ids else row)
                     seen[length] += 1
                     start, length, piece = start + length, capacity, piece + 1
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield stored()
+        yield stored()
 
     ddl = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, local_rank long"
     return docs.mapInArrow(cut, ddl + ", token_ids array<int>" * keep_ids)

@@ -20,6 +20,7 @@ from kiez.session import cut_lineage, ship_package
 
 MIN_WORDS = 25
 UNIT_WORDS = 3
+UNITS_AT_ONCE = 50_000
 UNIT = re.compile(r"[^\n.!?,;:]*[\n.!?,;:]*")
 WORD = re.compile(r"\w+")
 
@@ -58,18 +59,23 @@ def unit_hashes(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("unit", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: tuple[list[int], list[int], list[int]] = ([], [], [])
+
+        def stored() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(rows, schema, strict=True)], schema=schema)
+            for c in rows:
+                c.clear()
+            return batch
+
         for batch in batches:
-            ids: list[int] = []
-            places: list[int] = []
-            units: list[int] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for place, (_, _, _, digest) in enumerate(text_units(text.as_py())):
                     if digest:
-                        ids.append(doc_id)
-                        places.append(place)
-                        units.append(digest)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((ids, places, units), schema, strict=True)],
-                                             schema=schema)
+                        for column, value in zip(rows, (doc_id, place, digest), strict=True):
+                            column.append(value)
+                if len(rows[0]) >= UNITS_AT_ONCE:
+                    yield stored()
+        yield stored()
 
     return docs.mapInArrow(cut, "doc_id long, place int, unit long")
 
