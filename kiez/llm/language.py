@@ -16,6 +16,7 @@ from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,6 +219,7 @@ def with_language(docs: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             labels, sure = scorer.predict(batch.tolist())
             yield pd.DataFrame({"lang_pred": labels, "score": sure})
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return (docs.withColumn("_language", predict(F.col("text").cast("string")))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})

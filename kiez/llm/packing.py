@@ -26,6 +26,7 @@ from kiez.session import cut_lineage, ship_package
 
 SEQUENCE = 2048
 PIECES_AT_ONCE = 1000
+BROADCAST_ROWS = 500_000  # of three numbers each
 
 
 def plan_bins(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[int, int, int, int, int, int]]:
@@ -133,6 +134,7 @@ def tokenised_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: in
                     if len(rows) == PIECES_AT_ONCE:
                         yield stored()
         yield stored()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     ddl = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, local_rank long"
     return docs.mapInArrow(cut, ddl + ", token_ids array<int>" * keep_ids)
@@ -156,7 +158,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE, vocabulary: str |
     # One small row for each task and length; the table above has fixed both.
     held = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    held = held.select("length", "task", "n", before.alias("before"))
+    held = cut_lineage(held.select("length", "task", "n", before.alias("before")))
     counts = {r["length"]: r["n"] for r in held.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = np.array(plan_bins(counts, capacity), np.int64).reshape(-1, 6)
     plan = spark.sparkContext.broadcast(plan[np.lexsort((plan[:, 1], plan[:, 0]))])
@@ -173,6 +175,9 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE, vocabulary: str |
                              "offset": row[:, 5] + along % row[:, 4] * size})
 
     columns = [c for c in pieces.columns if c not in ("task", "local_rank")]
-    return (pieces.join(held.drop("n"), ["length", "task"])
+    before_rank = held.drop("n")
+    if held.count() <= BROADCAST_ROWS:  # else both sides are shuffled, tokens included
+        before_rank = F.broadcast(before_rank)
+    return (pieces.join(before_rank, ["length", "task"])
             .withColumn("at", place("length", F.col("before") + F.col("local_rank")))
             .select(*columns[:5], "at.sequence_id", "at.offset", *columns[5:]))
