@@ -23,10 +23,16 @@ MAX_ROUNDS = 64
 OUTPUT_ROWS = 65_536
 
 
-def _vertices(column: pa.Array) -> list:
-    """Vertex ids as hashable, orderable values; a struct becomes a tuple."""
-    values = column.to_pylist()
-    return [tuple(v.values()) for v in values] if pa.types.is_struct(column.type) else values
+def _vertex(value):
+    """A vertex id as a hashable, orderable value; structs, nested ones too, become tuples."""
+    return tuple(map(_vertex, value.values())) if isinstance(value, dict) else value
+
+
+def _struct(value, kind: pa.DataType):
+    """The opposite of ``_vertex``, for a column of this type."""
+    if not pa.types.is_struct(kind) or value is None:
+        return value
+    return {f.name: _struct(v, f.type) for f, v in zip(kind, value, strict=True)}
 
 
 def _local_contract(edges: DataFrame) -> DataFrame:
@@ -47,19 +53,16 @@ def _local_contract(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             schema = batch.schema
-            for a, b in zip(_vertices(batch.column(0)), _vertices(batch.column(1)), strict=True):
+            for a, b in zip(*(map(_vertex, batch.column(k).to_pylist()) for k in (0, 1)), strict=True):
                 ra, rb = find(parent.setdefault(a, a)), find(parent.setdefault(b, b))
                 if ra != rb:
                     parent[max(ra, rb)] = min(ra, rb)
         members = [x for x in parent if parent[x] != x]
         for at in range(0, len(members), OUTPUT_ROWS):
             part = members[at:at + OUTPUT_ROWS]
-            sides = [map(find, part), part]
-            if pa.types.is_struct(schema.field(0).type):
-                names = [f.name for f in schema.field(0).type]
-                sides = [[dict(zip(names, v, strict=True)) for v in side] for side in sides]
-            yield pa.RecordBatch.from_arrays([pa.array(list(side), f.type) for side, f in zip(sides, schema, strict=True)],
-                                             schema=schema)
+            columns = [pa.array([_struct(v, f.type) for v in side], f.type)
+                       for side, f in zip((map(find, part), part), schema, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return edges.mapInArrow(run, edges.schema)
 

@@ -145,3 +145,22 @@ def test_sanitize_unions_simplifies_and_ranks_parts(spark):
     out = A.sanitize(parts, []).collect()
     assert sorted(round(r.area, 6) for r in out) == [400.0, 15000.0]
     assert all(r.n_holes == 0 for r in out)
+
+
+def test_global_rank_keeps_every_row(spark):
+    """Wide rows spread over many partitions, with and without merging of small ones."""
+    from pyspark.sql import functions as F
+
+    from kiez.operators.ranking import global_rank
+
+    wide = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id", F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(40)).alias("body"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    try:
+        for value in ("true", "false"):
+            spark.conf.set(merging, value)
+            ranked = global_rank(wide, ["key", "id"], "place").select("place", "key").orderBy("place").collect()
+            assert [r["place"] for r in ranked] == list(range(1, 20_001))
+            assert all(a["key"] <= b["key"] for a, b in zip(ranked, ranked[1:]))
+    finally:
+        spark.conf.set(merging, before)
