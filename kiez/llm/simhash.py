@@ -90,6 +90,24 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
             .where(F.expr(f"src < dst AND bit_count(src ^ dst) <= {max_bits}")).select("src", "dst"))
 
 
+def _classes(docs: DataFrame, max_bits: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint, component_id`` of every row, and ``_id, _text`` of each group's first row."""
+    marked = cut_lineage(with_fingerprint(docs.select("doc_id", "text").withColumns(_row_key()), width).drop("text"))
+    groups = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.min(F.struct("_id", "_text")).alias("first")))
+    roots = connected_components(linked_fingerprints(groups, max_bits))
+    classes = (groups.join(roots.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("first").alias("first"))
+    labels = classes.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
+    rows = marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows, smallest.select("first.*")
+
+
+def _row_key() -> dict[str, Column]:
+    """Columns that tell rows apart by id and text; rows without an id come last."""
+    return {"_id": F.coalesce("doc_id", F.lit(2**63 - 1)), "_text": F.xxhash64(F.col("text").cast("string"))}
+
+
 def near_duplicate_classes(docs: DataFrame, max_bits: int = MAX_BITS, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -97,23 +115,15 @@ def near_duplicate_classes(docs: DataFrame, max_bits: int = MAX_BITS, width: int
     included; it is null only if no document there has an id.  Documents
     without words share the fingerprint 0 and are linked like any others.
     """
-    marked = cut_lineage(with_fingerprint(docs.select("doc_id", "text"), width).drop("text"))
-    groups = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = cut_lineage(groups)
-    roots = connected_components(linked_fingerprints(groups, max_bits))
-    classes = (groups.join(roots.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _classes(docs, max_bits, width)[0]
 
 
 def drop_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` are in no group's way and stay.
+    Different texts may share a ``doc_id``; each is judged by itself.  A row without
+    a ``doc_id`` stays only if no row of its group has one.
     """
-    classes = near_duplicate_classes(docs, max_bits, width)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    key = _row_key()
+    first = _classes(docs, max_bits, width)[1]
+    return docs.withColumns(key).join(first, [*key], "left_semi").dropDuplicates([*key]).select(docs.columns)

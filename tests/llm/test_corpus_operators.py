@@ -111,6 +111,13 @@ def test_near_duplicates(docs, none):
     assert simhash.drop_near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (sentence(random.Random(i), 60) for i in range(3))
+    made = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c)])
+
+
 def test_shared_lines(docs, rows, none):
     keys = [[x.strip(line_runs.STRIPPED).lower() for x in (r[1] or "").split("\n")] for r in rows]
     held = Counter(k for ks in keys for k in set(ks))
