@@ -231,6 +231,18 @@ def _batch_inside(pt, sb):
     return np.sum(crosses & (qx < xi), axis=1) % 2 == 1
 
 
+def _any_ring_inside(sa, sb):
+    """Whether the first vertex of any ring of a lies strictly inside b; a ring
+    starts where an edge doesn't continue the one before."""
+    inside = _batch_inside(sa[:, 0, :2], sb)
+    pair, edge = np.nonzero(np.any(sa[:, 1:, :2] != sa[:, :-1, 2:], axis=2) & ~np.isnan(sa[:, 1:, 0]))
+    step = max(1, 1_000_000 // sb.shape[1])
+    for at in range(0, len(pair), step):
+        rows = pair[at:at + step]
+        np.logical_or.at(inside, rows, _batch_inside(sa[rows, edge[at:at + step] + 1, :2], sb[rows]))
+    return inside
+
+
 def _vertices(segs):
     if len(segs) == 0:
         return np.zeros((0, 2))
@@ -268,9 +280,9 @@ def shape_distances(shapes_a, area_a, shapes_b, area_b, budget: int = 3_000_000)
         ia = np.asarray([area_a[i] for i in idx], dtype=bool)
         ib = np.asarray([area_b[i] for i in idx], dtype=bool)
         if ib.any():
-            zero |= ib & _batch_inside(sa[:, 0, :2], sb)
+            zero |= ib & _any_ring_inside(sa, sb)
         if ia.any():
-            zero |= ia & _batch_inside(sb[:, 0, :2], sa)
+            zero |= ia & _any_ring_inside(sb, sa)
         out[idx] = np.where(zero, 0.0, d)
         start = stop
     return out
@@ -544,18 +556,20 @@ def intersection(a, b):
 
 def make_valid(parts):
     """Rebuild a possibly self-crossing polygon, keeping every region its
-    rings enclose (non-zero winding, each ring counted as drawn)."""
-    rings = [close_ring(r) for p in parts for r in p if len(r) >= 3]
-    if not rings:
-        return []
-    segs_all = [rings]
-
-    def rule(w):
-        return w[0] != 0
-
-    # rings keep their drawn orientation, so a bow tie's two lobes (+1, -1)
-    # both survive
-    return _overlay_raw(segs_all, rule)
+    shells enclose (non-zero winding) outside their own holes.  The direction
+    in which a ring is drawn doesn't matter."""
+    rebuilt = []
+    for part in parts:
+        shell, *holes = part or [[]]
+        if len(shell) < 3:
+            continue
+        rings = [[close_ring(shell)]]
+        # each hole is a set of its own: two holes drawn in opposite directions mustn't cancel out
+        rings += [[close_ring(h)] for h in holes if len(h) >= 3]
+        # a bow tie's two lobes (+1, -1) both survive
+        rebuilt.append(_overlay_raw(rings, lambda w: (w[0] != 0) & np.all([h == 0 for h in w[1:]], axis=0)))
+    rebuilt = [r for r in rebuilt if r]
+    return union(rebuilt) if len(rebuilt) > 1 else rebuilt[0] if rebuilt else []
 
 
 def _overlay_raw(ring_sets, rule, grid: float = 1e-7):
@@ -628,10 +642,16 @@ def _segments_touch(s, t, tol):
     return 0
 
 
+def _without_repeats(ring: np.ndarray) -> np.ndarray:
+    """The ring without vertices equal to the one before."""
+    return ring[np.r_[True, np.any(ring[1:] != ring[:-1], axis=1)]] if len(ring) else ring
+
+
 def is_valid(parts, tol: float = 1e-9) -> bool:
     """OGC simple-features validity of a (multi)polygon."""
     if not parts:
         return False
+    parts = [[_without_repeats(r) for r in part] for part in parts]
     all_rings = []
     for pi, part in enumerate(parts):
         if not part:
@@ -759,7 +779,7 @@ def interior_point(parts):
         cand = list(0.5 * (ys[:-1] + ys[1:]))
         mid = 0.5 * (ys.min() + ys.max())
         cand.sort(key=lambda y: abs(y - mid))
-        for y in cand[:16]:
+        for y in cand:
             x1, y1, x2, y2 = segs.T
             crosses = (y1 > y) != (y2 > y)
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -783,13 +803,13 @@ def clip_path(path: np.ndarray, poly_parts):
     """Pieces of a path inside a polygon, boundary included."""
     segs = np.hstack([path[:-1], path[1:]])
     cut = _split_segments_against(segs, segments_of(poly_parts))
+    # edges without length, as between repeated vertices, neither count nor end a piece
+    cut = cut[np.any(cut[:, :2] != cut[:, 2:], axis=1)] if len(cut) else cut
     if len(cut) == 0:
         return []
     mx = 0.5 * (cut[:, 0] + cut[:, 2])
     my = 0.5 * (cut[:, 1] + cut[:, 3])
     inside = locate_points(mx, my, segments_of(poly_parts)) >= 0
-    length = np.hypot(cut[:, 2] - cut[:, 0], cut[:, 3] - cut[:, 1])
-    inside &= length > 0
     pieces = []
     cur = None
     for k in range(len(cut)):
@@ -853,7 +873,27 @@ def _proper_hits(p, q, segs, tol):
     return bool(np.any((d1 * d2 < -tol) & (d3 * d4 < -tol)))
 
 
-def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, candidates: int = 8,
+def _empty_corners(a, b, inner, room: float) -> np.ndarray:
+    """Indexes of the points p, nearest to edge a-b first, whose triangle a-b-p has
+    an area of at most ``room`` and holds no other point of ``inner``.
+
+    A triangle holds a point that is seen under no larger angle from both a and b.
+    So by rising angle at a, only points with a new smallest angle at b are left.
+    """
+    side = b - a
+    length = np.hypot(*side)
+    along, height = (inner - a) @ side / length, _cross2(a, b, inner) / length
+    at_a, at_b = np.arctan2(height, along), np.arctan2(height, length - along)
+    order = np.lexsort((at_b, at_a))
+    order = order[height[order] > 0]
+    least = np.minimum.accumulate(np.r_[np.inf, at_b[order]])
+    free = np.sort(order[at_b[order] < least[:-1]])
+    free = free[height[free] * length / 2 <= room]
+    far = _point_segment_dist(inner[free, 0], inner[free, 1], a[0], a[1], b[0], b[1])
+    return free[np.argsort(far, kind="stable")]
+
+
+def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float,
                  areas: np.ndarray | None = None) -> np.ndarray:
     """Dig inward from the convex hull of ``points`` toward ``target`` of its
     area.  An edge a-b is replaced by a-p-b through an interior point p when
@@ -861,8 +901,9 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, can
     hull edge crosses a-p or p-b, the new edges and the triangle stay out of
     every footprint interior (``areas``: counter-clockwise footprint edges),
     and the area stays at least ``target`` times the convex area.  Longest
-    edges are tried first; digging stops when no edge can move.  Returns the
-    ring counter-clockwise, closed.
+    edges are tried first; digging stops when no edge can move.  An edge that
+    can't move never can later, since the hull only shrinks, so it is tried
+    once.  Returns the ring counter-clockwise, closed.
     """
     hull = convex_hull(points)
     if len(hull) < 3 or target >= 1.0:
@@ -878,6 +919,7 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, can
     floor_area = target * convex
     tol = 1e-12 * max(1.0, convex)
     fractions = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
+    stuck = set()
     moved = True
     while moved:
         moved = False
@@ -892,8 +934,9 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, can
         lengths = np.hypot(segs[:, 2] - segs[:, 0], segs[:, 3] - segs[:, 1])
         for i in np.argsort(-lengths, kind="stable"):
             a, b = r[i], r[(i + 1) % n]
-            d = _point_segment_dist(inner[:, 0], inner[:, 1], a[0], a[1], b[0], b[1])
-            for k in np.argsort(d, kind="stable")[:candidates]:
+            if (*a, *b) in stuck:
+                continue
+            for k in _empty_corners(a, b, inner, area - floor_area + tol):
                 p = inner[k]
                 tri = _cross2(a, b, p) / 2.0
                 if tri <= 0 or area - tri < floor_area:
@@ -919,6 +962,7 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float, can
                 break
             if moved:
                 break
+            stuck.add((*a, *b))
     out = np.array(ring) + (ox, oy)
     return np.vstack([out, out[:1]])
 

@@ -136,6 +136,50 @@ def test_concave_hull_keeps_its_laws():
     assert shrunk > 0
 
 
+def test_digging_stops_only_when_no_point_can_be_reached():
+    rng = np.random.default_rng(4)
+    for _ in range(40):
+        pts = rng.uniform(0, 100, (40, 2))
+        ring = planar.concave_hull(pts, np.zeros((0, 4)), 0.8)
+        area = planar.ring_signed_area(ring)
+        room = area - 0.8 * planar.ring_signed_area(planar.concave_hull(pts, np.zeros((0, 4)), 1.0))
+        segs = planar.segments_of([[ring]])
+        inner = pts[planar.locate_points(pts[:, 0], pts[:, 1], segs) == 1]
+        for a, b in zip(ring[:-1], ring[1:], strict=True):
+            for p in inner:
+                tri = np.array([a, b, p, a])
+                size = planar.ring_signed_area(tri)
+                if 0 < size <= room:
+                    others = pts[[not any((q == c).all() for c in (a, b, p)) for q in pts]]
+                    held = (planar.locate_points(others[:, 0], others[:, 1], planar.segments_of([[tri]])) >= 0).any()
+                    assert held or planar._proper_hits(a, p, segs, 1e-9) or planar._proper_hits(p, b, segs, 1e-9)
+
+
+def test_second_part_inside_a_polygon_is_at_distance_zero():
+    hull = planar.segments_of([[sq(0, 0, 100, 100)]])
+    lake = planar.segments_of([[sq(140, 0, 10, 10)], [sq(50, 50, 10, 10)]])
+    away = planar.segments_of([[sq(140, 0, 10, 10)], [sq(150, 50, 10, 10)]])
+    d = planar.shape_distances([hull, lake, hull], [True] * 3, [lake, hull, away], [True] * 3)
+    assert list(d) == [0.0, 0.0, 40.0]
+
+
+def test_repeated_vertices_change_neither_validity_nor_pieces():
+    ring = sq(0, 0, 10, 10)
+    assert planar.is_valid([[np.insert(ring, 2, ring[2], axis=0)]])
+    path = np.array([[-5, 5], [5, 5], [5, 5], [15, 5]], float)
+    (piece,) = planar.clip_path(path, [[ring]])
+    assert piece[0].tolist() == [0, 5] and piece[-1].tolist() == [10, 5]
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_repair_keeps_holes_whichever_way_they_are_drawn(turned):
+    hole, other = sq(10, 10, 10, 10), sq(15, 10, 10, 10)[::-1]
+    fixed = planar.make_valid([[sq(0, 0, 100, 50), hole[::-1] if turned else hole, other]])
+    assert planar.polygon_area(fixed) == pytest.approx(4850) and planar.is_valid(fixed)
+    island = planar.make_valid([[sq(0, 0, 100, 50), sq(10, 10, 20, 20)], [sq(15, 15, 5, 5)]])
+    assert planar.polygon_area(island) == pytest.approx(4625)
+
+
 def test_street_graph_contraction_keeps_parallel_edges():
     from kiez.plans.streets import simplify_graph
 
