@@ -231,8 +231,8 @@ def export_aois_in_boundaries(spark: SparkSession, root: str) -> DataFrame:
     a = boundary_aois(ws)
     GD.boundaries(ws).where("NOT accepted").select("file_name", "n_features") \
         .write.mode("overwrite").parquet(ws.path("rejected_boundaries"))
-    GJ.write_feature_collection(a.repartition("file_name").withColumn("geom_type", G.polygon_type("geom")),
-                                ws.path("boundary_aois_geojson"), "geom_type", "geom", ["file_name", "aoi_id"])
+    GJ.write_feature_collection(a.withColumn("geom_type", G.polygon_type("geom")), ws.path("boundary_aois_geojson"),
+                                "geom_type", "geom", ["file_name", "aoi_id"], by=["file_name"])
     return a.select("file_name", "aoi_id", "area", "cx", "cy", "n_holes")
 
 

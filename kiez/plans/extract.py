@@ -11,6 +11,7 @@ from kiez.functions import planar
 from kiez.functions import tags as tg
 from kiez.plans import pois as P
 from kiez.plans.workspace import Workspace
+from kiez.session import cut_lineage
 from kiez.sources import layers as LY
 from kiez.sources import osm
 
@@ -36,7 +37,7 @@ def prefilter_osm(spark: SparkSession, root: str) -> DataFrame:
     """Elements kept by the prefilter, with the reason they are kept."""
     ws = Workspace(spark, root)
     cur = ws.currents()
-    kept = osm.prefilter_elements(cur)
+    kept = cut_lineage(osm.prefilter_elements(cur))
     out = ws.path("prefiltered")
     for kind in osm.KINDS:
         cur[kind].join(kept.where(F.col("kind") == kind).select("id"), "id", "left_semi") \
@@ -220,7 +221,9 @@ def upsert_osm_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     from kiez.streaming.node_upsert import upsert_node_stream
 
     ws = Workspace(spark, root)
-    return upsert_node_stream(spark, root, "osm_node.parquet", ws.path("node_stream"))
+    # Streams take a single file only as a match of a pattern; this one also matches a folder of part files.
+    return upsert_node_stream(spark, root, "osm_node.parque[t]", ws.path("node_stream"))
+
 
 ELEMENT_STATUS_SQL = f"""
 WITH n AS ({_CURRENT_SQL.format(table="osm_node")}),

@@ -1,4 +1,5 @@
-"""Stored base tables of one extract, built once per Spark application.
+"""Stored base tables of one extract, built once per Spark application and
+anew whenever the extract's files change.
 
 The pipeline's shared stages (current elements, layers, POIs, preclusters,
 clusterings, hulls) are written as Parquet tables under the session's
@@ -10,13 +11,10 @@ lineage, and a lost executor only recomputes from the last stored table.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiez.session import storage_root
+from kiez.session import input_digest, storage_root
 
 _STORED: dict[str, set[str]] = {}
 
@@ -28,8 +26,8 @@ class Workspace:
         self.spark = spark
         self.root = root
         app = spark.sparkContext.applicationId
-        digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-        self.base = f"{storage_root(spark)}/kiez-work/{app}/{digest}"
+        self.digest = input_digest(spark, root)
+        self.base = f"{storage_root(spark)}/kiez-work/{app}/{self.digest}"
         self._done = _STORED.setdefault(self.base, set())
 
     def path(self, name: str) -> str:

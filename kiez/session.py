@@ -3,6 +3,7 @@ the executors."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,6 +48,16 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tables/{name}"
 
 
+def input_digest(spark: SparkSession, folder: str) -> str:
+    """A short name for a folder's present content: its path and each table's
+    size and time of change, read through Spark's own file systems."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = [f"{s.getPath().getName()}:{s.getModificationTime()}:{fs.getContentSummary(s.getPath()).getLength()}"
+              for s in fs.listStatus(path)]
+    return hashlib.sha1("|".join([fs.makeQualified(path).toString(), *sorted(tables)]).encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and read it back: one job, and a lost executor recomputes nothing before

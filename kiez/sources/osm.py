@@ -100,7 +100,7 @@ def load_osm_extract(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Load an extract into current element tables under ``out``.
 
     Writes ``current_node``, ``current_way``, ``current_relation``, ``history``
-    (older versions, with their kind) and ``quarantine`` (elements whose
+    (older versions as whole rows, with their kind) and ``quarantine`` (elements whose
     status is not ``ok``).  Every write overwrites, so a rerun after a stop
     never appends.  Returns the status of every current element, read back
     from what was written.
@@ -112,9 +112,8 @@ def load_osm_extract(spark: SparkSession, root: str, out: str) -> DataFrame:
     stored = {k: spark.read.parquet(f"{out}/current_{k}") for k in KINDS}
     hist = None
     for kind in KINDS:
-        h = history_versions(raw[kind], stored[kind]).select(
-            F.lit(kind).alias("kind"), "id", "version", "changeset", "ts", "uid", "user")
-        hist = h if hist is None else hist.unionByName(h)
+        h = history_versions(raw[kind], stored[kind]).withColumn("kind", F.lit(kind))
+        hist = h if hist is None else hist.unionByName(h, allowMissingColumns=True)
     hist.write.mode("overwrite").parquet(f"{out}/history")
     status = element_status(stored)
     status.write.mode("overwrite").parquet(f"{out}/status")

@@ -36,14 +36,14 @@ def _merge_batch(table: str):
 
 def upsert_node_stream(spark: SparkSession, folder: str, pattern: str, out: str,
                        files_per_trigger: int | None = None) -> DataFrame:
-    """Stream node rows from the Parquet files in ``folder`` whose names
-    match ``pattern`` into a current node table under ``out`` and return the
-    table after all input is read."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream node rows from the Parquet files or tables in ``folder`` whose
+    names match ``pattern`` into a current node table under ``out`` and return
+    the table after all input is read."""
+    source = f"{folder}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(folder).select(*NODE_COLUMNS)
+    rows = reader.parquet(source).select(*NODE_COLUMNS)
     state = newest_per_id(rows)
     q = (state.writeStream.outputMode("update")
          .option("checkpointLocation", f"{out}/checkpoint")
