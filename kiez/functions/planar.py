@@ -17,6 +17,7 @@ import math
 import numpy as np
 
 TWO_PI = 2.0 * math.pi
+PAIRS_AT_ONCE = 2_000_000  # pairs of points or edges compared in one array
 
 
 # ---------------------------------------------------------------- measures
@@ -152,10 +153,15 @@ def winding(px: np.ndarray, py: np.ndarray, segs: np.ndarray) -> np.ndarray:
     px = np.asarray(px, dtype=float)[:, None]
     py = np.asarray(py, dtype=float)[:, None]
     x1, y1, x2, y2 = (segs[None, :, i] for i in range(4))
-    side = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
-    up = (y1 <= py) & (y2 > py) & (side > 0)
-    down = (y2 <= py) & (y1 > py) & (side < 0)
-    return np.sum(up, axis=1) - np.sum(down, axis=1)
+    out = np.empty(len(px), dtype=int)
+    step = max(1, PAIRS_AT_ONCE // max(1, len(segs)))
+    for s in range(0, len(px), step):
+        qx, qy = px[s:s + step], py[s:s + step]
+        side = (x2 - x1) * (qy - y1) - (qx - x1) * (y2 - y1)
+        up = (y1 <= qy) & (y2 > qy) & (side > 0)
+        down = (y2 <= qy) & (y1 > qy) & (side < 0)
+        out[s:s + step] = np.sum(up, axis=1) - np.sum(down, axis=1)
+    return out
 
 
 def locate_points(px, py, segs: np.ndarray, tol: float = 1e-9):
@@ -165,7 +171,7 @@ def locate_points(px, py, segs: np.ndarray, tol: float = 1e-9):
     if len(segs) == 0:
         return -np.ones(len(px), dtype=int)
     out = np.empty(len(px), dtype=int)
-    step = max(1, 2_000_000 // max(1, len(segs)))
+    step = max(1, PAIRS_AT_ONCE // max(1, len(segs)))
     for s in range(0, len(px), step):
         qx = px[s:s + step, None]
         qy = py[s:s + step, None]
@@ -317,6 +323,10 @@ def covers(outer_parts, inner_parts, inner_is_area: bool, tol: float = 1e-9) ->
         vo = so[:, :2]
         if np.any(locate_points(vo[:, 0], vo[:, 1], si, tol) > 0):
             return False
+        # nor is one that touches its edge all around; no inner edge enters a hole here, so one point tells
+        holes = [interior_point([[ring]]) for part in outer_parts for ring in part[1:]]
+        if holes and np.any(locate_points(*np.array(holes).T, si, tol) > 0):
+            return False
     return True
 
 
@@ -378,13 +388,17 @@ def _node_segments(segs: np.ndarray, tol: float):
     ends = np.searchsorted(xs, xmax[order] + tol, side="right")
     counts = ends - np.arange(n) - 1
     counts = np.maximum(counts, 0)
-    ii = np.repeat(np.arange(n), counts)
-    offs = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    jj = ii + 1 + offs
-    a = order[ii]
-    b = order[jj]
-    keep = (ymin[a] <= ymax[b] + tol) & (ymin[b] <= ymax[a] + tol)
-    a, b = a[keep], b[keep]
+    # pairs that overlap in x are listed for a bounded stretch of segments at a time
+    stretch = np.cumsum(counts) // PAIRS_AT_ONCE
+    found = []
+    for some in np.split(np.arange(n), np.flatnonzero(np.diff(stretch)) + 1):
+        c = counts[some]
+        ii = np.repeat(some, c)
+        jj = ii + 1 + np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c)
+        a, b = order[ii], order[jj]
+        keep = (ymin[a] <= ymax[b] + tol) & (ymin[b] <= ymax[a] + tol)
+        found.append((a[keep], b[keep]))
+    a, b = (np.concatenate(side) for side in zip(*found))
     splits = [[0.0, 1.0] for _ in range(n)]
     if len(a):
         rx, ry = x2[a] - x1[a], y2[a] - y1[a]

@@ -202,11 +202,11 @@ def export_table(ws: Workspace) -> DataFrame:
 def export_aois(spark: SparkSession, root: str) -> DataFrame:
     """Convex hulls of the adaptive clusters, minus water, merged,
     simplified and kept valid; stored and written as one GeoJSON
-    FeatureCollection per part file."""
+    FeatureCollection."""
     ws = Workspace(spark, root)
     aois = export_table(ws)
-    GJ.write_feature_collection(aois.withColumn("geom_type", G.polygon_type("geom")), ws.path("aois_geojson"),
-                                "geom_type", "geom", ["aoi_id"])
+    GJ.write_one_collection(aois.withColumn("geom_type", G.polygon_type("geom")), ws.path("aois_geojson"),
+                            "geom_type", "geom", "aoi_id")
     lonlat = aois.select("*", G.unproject_geom("geom").alias("_lonlat"))
     return lonlat.select("aoi_id", "area", "cx", "cy", "n_holes",
                          G.geojson_geometry(G.polygon_type_sql("geom"), "_lonlat").alias("geojson"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiez.functions import tags as tg
+from kiez.session import cut_lineage
 
 TABLES = {"node": "osm_node", "way": "osm_way", "relation": "osm_relation"}
 KINDS = ("node", "way", "relation")
@@ -146,19 +147,26 @@ def upsert_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
             .select("kind", "id", F.col("_r.version").alias("version"), F.col("_r.ts").alias("ts")))
 
 
+def upsert_stored(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Upsert ``batch`` into the table stored at ``path`` and replace it.
+
+    The merged rows are stored beside it first, since a table can't be
+    overwritten while it is read.
+    """
+    cut_lineage(upsert_versions(spark.read.parquet(path), batch)).write.mode("overwrite").parquet(path)
+
+
 def merge_osm_versions(spark: SparkSession, root: str, out: str, cutoff: str = "2020-01-01T00:00:00Z") -> DataFrame:
     """Build the current table from rows before ``cutoff`` (an ISO instant
-    with its zone, independent of the session time zone), store it, then
-    upsert every later row into the stored table."""
+    with its zone, independent of the session time zone), store it as
+    ``out``, then upsert every later row into the stored table."""
     raw = read_elements(spark, root)
     t = F.lit(cutoff).cast("timestamp")
     early = {k: current_versions(v.filter(F.col("ts") < t)) for k, v in raw.items()}
-    _kind_rows(early).write.mode("overwrite").parquet(f"{out}/base")
-    stored = spark.read.parquet(f"{out}/base")
+    _kind_rows(early).write.mode("overwrite").parquet(out)
     late = {k: v.filter(F.col("ts") >= t) for k, v in raw.items()}
-    merged = upsert_versions(stored, _kind_rows(late))
-    merged.write.mode("overwrite").parquet(f"{out}/merged")
-    return spark.read.parquet(f"{out}/merged")
+    upsert_stored(spark, out, _kind_rows(late))
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------- tag pruning
@@ -231,14 +239,3 @@ def prefilter_elements(cur: dict[str, DataFrame]) -> DataFrame:
             .unionByName(member_ways.select(F.lit("way").alias("kind"), "id", F.lit("member").alias("reason")))
             .unionByName(kept_rels.select(F.lit("relation").alias("kind"), "id", F.lit("tagged").alias("reason")))
             .unionByName(member_rels.select(F.lit("relation").alias("kind"), "id", F.lit("member").alias("reason"))))
-
-
-def prefilter_osm(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Cut the extract to what later stages read and write it in the element
-    table layout under ``out`` (one folder per kind, overwritten)."""
-    cur = current_elements(read_elements(spark, root))
-    kept = prefilter_elements(cur)
-    for kind in KINDS:
-        ids = kept.filter(F.col("kind") == kind).select("id")
-        cur[kind].join(ids, "id", "left_semi").write.mode("overwrite").parquet(f"{out}/{TABLES[kind]}")
-    return kept

@@ -191,3 +191,21 @@ def test_street_graph_contraction_keeps_parallel_edges():
     # two parallel one-way ways from 1 to 2 stay two edges
     nodes, edges = simplify_graph([1, 1, 2], [2, 2, 3])
     assert edges.count((1, 2)) == 2
+
+
+def test_a_shape_that_fills_a_hole_is_not_covered():
+    def box(x1, y1, x2, y2):
+        return np.array([[x1, y1], [x2, y1], [x2, y2], [x1, y2], [x1, y1]], float)
+
+    holed = [[box(0, 0, 10, 10), box(4, 4, 6, 6)[::-1]]]
+    assert not planar.covers(holed, [[box(4, 4, 6, 6)]], True)
+    assert not planar.covers(holed, [[box(4, 4, 8, 6)]], True)
+    assert planar.covers(holed, [[box(6, 4, 8, 6)]], True)
+
+
+def test_union_in_stretches_equals_union_at_once(monkeypatch):
+    squares = [[[np.array([[x, y], [x + 3, y], [x + 3, y + 3], [x, y + 3], [x, y]], float)]]
+               for x in range(0, 12, 2) for y in range(0, 12, 2)]
+    assert planar.polygon_area(planar.union(squares)) == pytest.approx(169)
+    monkeypatch.setattr(planar, "PAIRS_AT_ONCE", 50)
+    assert planar.polygon_area(planar.union(squares)) == pytest.approx(169)
