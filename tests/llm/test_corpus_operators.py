@@ -139,6 +139,18 @@ def test_repeated_passages(spark, docs, none):
     assert repeats.drop_repeated_passages(docs).count() == docs.count() and repeats.drop_repeated_passages(none).count() == 0
 
 
+def test_copies_inside_other_text_are_found(spark):
+    rng = random.Random(8)
+    words = [rng.choice(WORDS) + str(rng.randrange(500)) for _ in range(3000)]
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    made = [(0, " ".join(words)), (1, signs)]
+    made += [(i, f"x{i} y{i} " + " ".join(words[50 * i:50 * i + 51]) + f" z{i}") for i in range(2, 50)]
+    made += [(50, f"\u3042{signs[100:200]}\u3044")]
+    found = {r["doc_id"]: r for r in repeats.drop_repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert all(len(found[i]["removed"]) == 1 and len(found[i]["text"]) < len(text) for i, text in made[2:])
+    assert all(found[i]["text"] == text for i, text in made[:2])
+
+
 def test_language_of_held_out_documents(spark, data_dir, none):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held = language.is_held_out(F.col("doc_id"))
