@@ -151,6 +151,14 @@ def test_copies_inside_other_text_are_found(spark):
     assert all(found[i]["text"] == text for i, text in made[:2])
 
 
+def test_known_lines_stay_if_they_never_stood_together(spark):
+    rng = random.Random(9)
+    lines = [sentence(rng, 6) for _ in range(40)]
+    made = [(i, f"{sentence(rng, 20)}\n{line}\n{sentence(rng, 20)}") for i, line in enumerate(lines)] + [(200, "\n".join(lines))]
+    found = repeats.drop_repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(made)
+
+
 def test_language_of_held_out_documents(spark, data_dir, none):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held = language.is_held_out(F.col("doc_id"))
