@@ -72,7 +72,10 @@ def fit_lexicon(docs: DataFrame, rarest: float = RAREST, most_common: float = MO
 
 
 class Fingerprinter:
-    """Writes a text's fingerprint: four hex digits for each subset, 0000 if no term of it occurs."""
+    """Writes a text's fingerprint: four hex digits for each subset, 0000 if no term of it occurs.
+
+    A text without any term of the lexicon is told apart by all its terms, hashed anew for each subset.
+    """
 
     def __init__(self, lexicon: np.ndarray):
         self.lexicon = lexicon
@@ -100,6 +103,9 @@ class Fingerprinter:
             for subset in self.subsets[term]:
                 drawn.setdefault(subset, []).append(term)
         marks = ["0000"] * (SUBSETS * len(DENSITIES))
+        if terms and not drawn:
+            own = b" ".join(sorted(terms))
+            return "".join(f"{xxhash.xxh32_intdigest(own, k) % 65_535 + 1:04x}" for k in range(len(marks)))
         for subset, held in drawn.items():
             marks[subset] = f"{xxhash.xxh32_intdigest(b' '.join(held)) % 65_535 + 1:04x}"
         return "".join(marks)

@@ -198,6 +198,12 @@ def test_fingerprints_of_equal_and_edited_texts(docs, none):
     assert len(imatch.fit_lexicon(none)) == 0
 
 
+def test_texts_without_lexicon_terms_are_told_apart():
+    mark = imatch.Fingerprinter(np.empty(0, np.uint64))
+    assert mark("ola brim") == mark("Brim, ola!") != mark("tesk vonda") and mark("") == "0000" * 64
+    assert imatch.likeness(mark("ola brim"), mark("tesk vonda")) < 0.2
+
+
 def test_licence_matches_equal_brute_force():
     scan = licenses.LicenseAutomaton()
     runs = {tuple(w[i:j]) for _, w, _ in scan.templates for i in range(len(w)) for j in range(i + 1, len(w) + 1)}
