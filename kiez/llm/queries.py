@@ -1,9 +1,12 @@
 """Corpus jobs over stored tables: each takes ``(spark, folder)`` and returns a result for every row."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, packing, page_templates, repeats, simhash
+from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, packing, page_templates, repeats, simhash, warc
+from kiez.session import storage_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +73,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to one in twenty, among all others."""
     vectors = _table(spark, folder, "embeddings")
     return curves.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and tell what reading those back finds for each."""
+    archives = f"{storage_root(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archives(warc.page_records(_table(spark, folder, "pages")), archives)
+    return warc.read_archives(spark, archives, payload=False).select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_number("refers_to").alias("refers_to"), "intact", "archive", "offset")
