@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, packing, page_templates, repeats, simhash, warc
+from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, packing, page_templates, phrases, repeats, simhash, warc
 from kiez.session import storage_root
 
 
@@ -82,3 +82,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives, payload=False).select(
         warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_number("refers_to").alias("refers_to"), "intact", "archive", "offset")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
