@@ -10,6 +10,7 @@ Tasks know the proposed phrases by the bits of a filter of fixed size.  A wrong
 phrase be counted in vain; it never changes a count.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,25 +145,29 @@ def _slices(text: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def filter_bits(phrases: DataFrame) -> np.ndarray:
-    """The filter that holds these phrases; its size doesn't depend on their number."""
+def filter_bits(phrases: DataFrame | None) -> bytes:
+    """The filter that holds these phrases, compressed; its size doesn't depend on their number."""
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    if phrases is None:
+        return zlib.compress(bits, 1)
     rows = (phrases.select(F.floor(F.col("slot") / PART_BITS).alias("part"), F.pmod("slot", F.lit(PART_BITS)).cast("long").alias("bit"))
             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros(SLOTS // 8, np.uint8)
     for r in rows.collect():
         held = np.frombuffer(r["bits"], np.uint8)
         bits[r["part"] * PART_BITS // 8:][:len(held)] = held
-    return bits
+    return zlib.compress(bits, 1)
 
 
 def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, min_count: int) -> DataFrame:
-    """``KEY`` and ``n`` of the phrases found ``min_count`` times, as ``count_slice`` chooses them."""
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    old = broadcast(filter_bits(known) if known is not None else np.zeros(SLOTS // 8, np.uint8))
-    new = broadcast(filter_bits(fresh)) if fresh is not None else None
+    """Stored table of the phrases found ``min_count`` times, as ``count_slice`` chooses them.
+
+    Columns: ``KEY``, ``n``, and ``is_new``, whether ``known`` lacks the phrase.
+    """
+    filters = docs.sparkSession.sparkContext.broadcast([filter_bits(known), filter_bits(fresh) if fresh is not None else None])
     slice_bytes = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        old, new = (np.frombuffer(zlib.decompress(f), np.uint8) if f else None for f in filters.value)
         for batch in batches:
             texts = batch.column("text")
             offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -174,10 +179,17 @@ def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | N
             of_text, langs = lang.indices.to_numpy().astype(np.int64), lang.dictionary.to_pylist()
             for at, end in _slices(text, slice_bytes):
                 words = Words(text[at:end], lambda places, at=at: of_text[np.searchsorted(starts, places + at, "right") - 1])
-                yield from count_slice(words, langs, old.value, new.value if new else None)
+                yield from count_slice(words, langs, old, new)
 
     counted = docs.mapInArrow(run, "lang string, phrase string, size int, slot int, n long")
-    return counted.groupBy(KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    counted = counted.groupBy(KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    if known is not None:
+        counted = counted.join(known.select("lang", "phrase", F.lit(False).alias("is_new")), ["lang", "phrase"], "left").fillna(True, "is_new")
+    else:
+        counted = counted.withColumn("is_new", F.lit(True))
+    stored = cut_lineage(counted)
+    filters.destroy()
+    return stored
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, proposed: DataFrame | None = None) -> DataFrame:
@@ -185,13 +197,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, proposed: DataFrame | None
 
     ``docs`` has ``lang`` and ``text``, which ends a piece.  Whatever was proposed, the result is exact.
     """
-    found, before, fresh = None, proposed, None
+    found, fresh = None, None
     while True:
-        counted = cut_lineage(count_phrases(docs, before, fresh, min_count))
-        fresh = counted.join(before, ["lang", "phrase"], "left_anti").select(counted.columns) if before is not None else counted
-        found = before = counted if found is None else found.unionByName(fresh)
+        counted = count_phrases(docs, proposed if found is None else found, fresh, min_count)
+        fresh = counted.where("is_new")
+        found = counted if found is None else found.unionByName(fresh)
         if fresh.where(F.col("size").between(1, MAX_WORDS - 1)).isEmpty():
-            return found
+            return cut_lineage(found.drop("is_new"))
 
 
 def _decimal(column: str | Column) -> Column:
