@@ -41,7 +41,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 KEY = ["lang", "phrase", "size", "slot"]
-COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("slot", pa.int32()), ("n", pa.int64())])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,10 +75,12 @@ class Words:
         self.lang = lang(starts)
 
 
-def count_slice(words: Words, langs: list[str], known: np.ndarray, fresh: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def count_slice(words: Words, langs: list[str], known: np.ndarray, fresh: np.ndarray | None, often: np.ndarray | None,
+                slots_only: bool) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases whose parts are in ``known`` and, if given, at least one of them in ``fresh``.
 
     Without ``fresh`` every word is counted, too, and the empty phrase, which stands at each word.
+    Phrases outside ``often`` are passed over.  With ``slots_only`` the phrases' texts are left out.
     """
     count = len(words.number)
     if not count:
@@ -93,39 +94,40 @@ def count_slice(words: Words, langs: list[str], known: np.ndarray, fresh: np.nda
         first[ids[::-1]] = np.arange(len(ids))[::-1]
         held = np.flatnonzero(n)
         n, place = n[held], first[held]
+        if slots_only:
+            return pa.RecordBatch.from_arrays([pa.array(slots[place], pa.int32()), pa.array(n)], names=["slot", "n"])
         parts = [words.texts.take(pa.array(words.number[at[place] + k])) for k in range(size)]
         phrase = pc.binary_join_element_wise(*parts, b" ") if size else pa.array([b""] * len(n), pa.binary())
         columns = [names.take(pa.array(words.lang[at[place]])), phrase.view(pa.string()),
-                   np.full(len(n), size), slots[place], n]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) if isinstance(c, np.ndarray) else c for c, f in zip(columns, COUNTED, strict=True)], schema=COUNTED)
-
-    everywhere = np.arange(count)
-    if fresh is None:
-        yield counted(0, everywhere, words.lang, np.zeros(count, np.int64))
-    hashes = _mixed(words.hashes[words.number] ^ seeds[words.lang])
-    ids = pd.factorize(words.lang * len(words.texts) + words.number)[0]
-    slots = _slots(hashes, known)
-    if fresh is None:
-        yield counted(1, everywhere, ids, slots)
-    usable = _in(known, slots)
-    new = None if fresh is None else _in(fresh, slots)
-    for size in range(2, MAX_WORDS + 1):
+                   *(pa.array(c, pa.int32()) for c in (np.full(len(n), size), slots[place])), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, names=[*KEY, "n"])
+
+    if fresh is None and not slots_only:
+        yield counted(0, np.arange(count), words.lang, np.zeros(count, np.int64))
+    usable, new = np.ones(count, bool), None
+    ids, hashes = words.lang.copy(), seeds[words.lang]
+    for size in range(1, min(MAX_WORDS, count) + 1):
         last = count - size + 1
-        if last <= 0:
-            return
-        at = np.flatnonzero(usable[:last] & usable[1:last + 1] & (words.piece[:last] == words.piece[size - 1:]))
-        if not len(at):
-            return
+        if size == 1:
+            at = np.arange(count)
+        else:
+            at = np.flatnonzero(usable[:last] & usable[1:last + 1] & (words.piece[:last] == words.piece[size - 1:]))
         ending = words.number[at + size - 1]
-        ids[at] = pd.factorize(ids[at] * len(words.texts) + ending)[0]
         hashes[at] = _mixed(hashes[at] + words.hashes[ending])
         slots = _slots(hashes[at], known)
-        counts = np.arange(len(at)) if new is None else np.flatnonzero(new[at] | new[at + 1])
-        if len(counts):
-            yield counted(size, at[counts], ids[at[counts]], slots[counts])
+        wanted = _in(often, slots) if often is not None else np.ones(len(at), bool)
+        if fresh is None:  # parts of what is often met are so, too
+            at, ending, slots = at[wanted], ending[wanted], slots[wanted]
+        if not len(at):
+            return
+        ids[at] = pd.factorize(ids[at] * len(words.texts) + ending)[0]
+        if fresh is None:
+            yield counted(size, at, ids[at], slots)
+        elif new is not None and len(some := np.flatnonzero((new[at] | new[at + 1]) & wanted)):
+            yield counted(size, at[some], ids[at[some]], slots[some])
         usable = np.zeros(count, bool)
         usable[at] = _in(known, slots)
-        if new is not None:
+        if fresh is not None:
             new = np.zeros(count, bool)
             new[at] = _in(fresh, slots)
 
@@ -158,38 +160,47 @@ def filter_bits(phrases: DataFrame | None) -> bytes:
     return zlib.compress(bits, 1)
 
 
-def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, min_count: int) -> DataFrame:
+def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, min_count: int, many: bool) -> DataFrame:
     """Stored table of the phrases found ``min_count`` times, as ``count_slice`` chooses them.
 
-    Columns: ``KEY``, ``n``, and ``is_new``, whether ``known`` lacks the phrase.
+    Columns: ``KEY``, ``n``, and ``is_new``, whether ``known`` lacks the phrase.  If ``many`` phrases
+    are to be counted, they are counted by their slots first, and only those whose slot is met ``min_count``
+    times by their texts.
     """
-    filters = docs.sparkSession.sparkContext.broadcast([filter_bits(known), filter_bits(fresh) if fresh is not None else None])
-    slice_bytes = SLICE_BYTES
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old, new = (np.frombuffer(zlib.decompress(f), np.uint8) if f else None for f in filters.value)
-        for batch in batches:
-            texts = batch.column("text")
-            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-            if not len(texts) or offsets[0] == offsets[-1]:
-                continue
-            text = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-            starts = offsets - offsets[0]
-            lang = batch.column("lang").dictionary_encode()
-            of_text, langs = lang.indices.to_numpy().astype(np.int64), lang.dictionary.to_pylist()
-            for at, end in _slices(text, slice_bytes):
-                words = Words(text[at:end], lambda places, at=at: of_text[np.searchsorted(starts, places + at, "right") - 1])
-                yield from count_slice(words, langs, old, new)
-
-    counted = docs.mapInArrow(run, "lang string, phrase string, size int, slot int, n long")
-    counted = counted.groupBy(KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    if known is not None:
-        counted = counted.join(known.select("lang", "phrase", F.lit(False).alias("is_new")), ["lang", "phrase"], "left").fillna(True, "is_new")
-    else:
-        counted = counted.withColumn("is_new", F.lit(True))
-    stored = cut_lineage(counted)
-    filters.destroy()
-    return stored
+    context, slice_bytes = docs.sparkSession.sparkContext, SLICE_BYTES
+    chosen = [filter_bits(known), filter_bits(fresh) if fresh is not None else None]
+
+    def count(often: bytes | None, slots_only: bool, store):
+        filters = context.broadcast([*chosen, often])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = [np.frombuffer(zlib.decompress(f), np.uint8) if f else None for f in filters.value]
+            for batch in batches:
+                texts = batch.column("text")
+                offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+                if not len(texts) or offsets[0] == offsets[-1]:
+                    continue
+                text = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+                starts = offsets - offsets[0]
+                lang = batch.column("lang").dictionary_encode()
+                of_text, langs = lang.indices.to_numpy().astype(np.int64), lang.dictionary.to_pylist()
+                for at, end in _slices(text, slice_bytes):
+                    words = Words(text[at:end], lambda places, at=at: of_text[np.searchsorted(starts, places + at, "right") - 1])
+                    yield from count_slice(words, langs, *bits, slots_only)
+
+        key = ["slot"] if slots_only else KEY
+        schema = "slot int, n long" if slots_only else "lang string, phrase string, size int, slot int, n long"
+        found = store(docs.mapInArrow(run, schema).groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        filters.destroy()
+        return found
+
+    def marked(found: DataFrame) -> DataFrame:
+        if known is None:
+            return cut_lineage(found.withColumn("is_new", F.lit(True)))
+        old = known.select("lang", "phrase", F.lit(False).alias("is_new"))
+        return cut_lineage(found.join(old, ["lang", "phrase"], "left").fillna(True, "is_new"))
+
+    return count(count(None, True, filter_bits) if many else None, False, marked)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, proposed: DataFrame | None = None) -> DataFrame:
@@ -199,7 +210,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, proposed: DataFrame | None
     """
     found, fresh = None, None
     while True:
-        counted = count_phrases(docs, proposed if found is None else found, fresh, min_count)
+        many = found is None or proposed is None  # after a proposal, only what it lacks is left
+        counted = count_phrases(docs, proposed if found is None else found, fresh, min_count, many)
         fresh = counted.where("is_new")
         found = counted if found is None else found.unionByName(fresh)
         if fresh.where(F.col("size").between(1, MAX_WORDS - 1)).isEmpty():
