@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, packing, page_templates, phrases, repeats, simhash, warc
+from kiez.llm import bpe, curves, imatch, language, licenses, line_runs, negatives, packing, page_templates, phrases, repeats, simhash, warc
 from kiez.session import storage_root
 
 
@@ -87,3 +87,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words keep together most."""
     return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, compared as whole 256ths.
+
+    Every seventh vector gets the next label, so that some near neighbours are labelled otherwise.
+    """
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.expr("transform(embedding, x -> rint(floor(CAST(x AS double) * 256)))")
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", label.alias("label"), vector.alias("vector"))
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
