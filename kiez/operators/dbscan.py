@@ -51,16 +51,18 @@ def neighbour_pairs(shapes: DataFrame, eps: float, group: str | None = None, cel
     return sure.unionByName(d)
 
 
-def dbscan_shapes(shapes: DataFrame, eps: float, min_pts, group: str | None = None) -> DataFrame:
+def dbscan_shapes(shapes: DataFrame, eps: float, min_pts, group: str | None = None,
+                  pairs: DataFrame | None = None) -> DataFrame:
     """Cluster shapes.
 
     ``shapes``: ``nid`` (unique id), ``weight`` (rows sharing the shape),
     ``label`` (the value whose minimum over a cluster's core rows becomes
     its id), ``geom``, ``is_area``, box columns, optional ``group`` column
     and, when ``min_pts`` is a column name, that column.  Returns ``nid,
-    cid, is_core`` for every shape; ``cid`` is NULL for noise.
+    cid, is_core`` for every shape; ``cid`` is NULL for noise.  ``pairs`` are
+    the neighbour pairs if they are known already; then ``geom`` isn't needed.
     """
-    pairs = neighbour_pairs(shapes, eps, group).persist()
+    pairs = neighbour_pairs(shapes, eps, group).persist() if pairs is None else pairs
     mp: Column = F.col(min_pts) if isinstance(min_pts, str) else F.lit(int(min_pts))
     base = shapes.select("nid", "weight", "label", mp.alias("min_pts"))
     sym = pairs.select(F.col("a_nid").alias("nid"), F.col("b_nid").alias("other")).unionByName(
