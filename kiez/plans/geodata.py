@@ -98,35 +98,35 @@ def total_area(spark: SparkSession, root: str) -> DataFrame:
                                                       F.sum("area").alias("total_area"))
 
 
+def _mended(shape):
+    """The shape on a 0.0001 grid without repeated vertices, rebuilt if that isn't valid."""
+    snapped = []
+    for part in shape:
+        rings = [q for q in (planar.snap_ring(r, 1e-4) for r in part) if len(q) >= 2]
+        if rings:
+            snapped.append(rings)
+    return snapped if snapped and planar.is_valid(snapped) else planar.make_valid(snapped)
+
+
 def _repair_batch(batch):
     shapes = G.shapes_from_arrow(batch.column(batch.schema.get_field_index("geom")))
-    vb, npart, area = [], [], []
-    for s in shapes:
-        snapped = []
-        for part in s:
-            rings = []
-            for r in part:
-                q = planar.snap_ring(r, 1e-4)
-                if len(q) >= 2:
-                    rings.append(q)
-            if rings:
-                snapped.append(rings)
-        valid = bool(snapped) and planar.is_valid(snapped)
-        vb.append(planar.is_valid(s) if s else False)
-        fixed = snapped if valid else planar.make_valid(snapped)
-        npart.append(len(fixed))
-        area.append(planar.polygon_area(fixed))
-    return {"valid_before": vb, "n_parts_after": npart, "area_after": area}
+    fixed = [_mended(s) for s in shapes]
+    return {"valid_before": [bool(s) and planar.is_valid(s) for s in shapes], "n_parts_after": [len(f) for f in fixed],
+            "area_after": [planar.polygon_area(f) for f in fixed], "mended": G.shapes_to_arrow(fixed)}
+
+
+def mended_truth(ws: Workspace) -> DataFrame:
+    """Hand-drawn areas with their ``mended`` shape and what mending changed."""
+    t = truth_aois(ws).select("country", "state", "city", "feature_index", "geom")
+    return G.map_batches(t, _repair_batch, [T.StructField("valid_before", T.BooleanType()), T.StructField("n_parts_after", T.IntegerType()),
+                                            T.StructField("area_after", T.DoubleType()), T.StructField("mended", G.GEOM)],
+                         keep=["country", "state", "city", "feature_index"])
 
 
 def repair_layer(spark: SparkSession, root: str) -> DataFrame:
     """Hand-drawn polygons snapped to a 0.0001 grid, repeats dropped and
     invalid ones rebuilt as valid polygons keeping every enclosed region."""
-    t = truth_aois(Workspace(spark, root)).select("country", "state", "city", "feature_index", "geom")
-    return G.map_batches(t, _repair_batch, [T.StructField("valid_before", T.BooleanType()),
-                                            T.StructField("n_parts_after", T.IntegerType()),
-                                            T.StructField("area_after", T.DoubleType())],
-                         keep=["country", "state", "city", "feature_index"])
+    return mended_truth(Workspace(spark, root)).drop("mended")
 
 
 def write_geojson(spark: SparkSession, root: str) -> DataFrame:
