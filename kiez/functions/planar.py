@@ -623,6 +623,24 @@ def _overlay_raw(ring_sets, rule, grid: float = 1e-7):
     return [[r + (ox, oy) for r in part] for part in parts]
 
 
+def enclosed(outer, inner):
+    """The points that the paths ``outer`` enclose an odd number of times, except
+    those that ``inner`` do.  Paths may run either way and need not be joined, as
+    long as each set of them closes."""
+    sets = [paths for paths in (outer, inner) if paths]
+    if not outer:
+        return []
+    return _overlay_raw(sets, lambda w: (w[0] % 2 != 0) & np.all([i % 2 == 0 for i in w[1:]], axis=0))
+
+
+def grown(parts, distance: float, quad_segs: int = 8):
+    """A polygon of any shape with all points up to ``distance`` from it: outer
+    corners become round, inward ones stay sharp and holes shrink.  Arcs are
+    drawn inside the true ones, by ``quad_segs`` pieces a quarter circle."""
+    strips = [[buffer_convex(np.array([[x1, y1], [x2, y2]]), distance, quad_segs)] for x1, y1, x2, y2 in segments_of(parts)]
+    return union([parts, strips])
+
+
 # ------------------------------------------------------------- validity
 
 def _segments_touch(s, t, tol):

@@ -27,6 +27,7 @@ from kiez.plans.workspace import Workspace
 from kiez.sources import geojson as GJ
 
 SIMPLIFY_TOLERANCE = 5.0
+SURROUNDINGS = 50.0
 
 
 # ---------------------------------------------------------------- unions
@@ -212,6 +213,19 @@ def export_aois(spark: SparkSession, root: str) -> DataFrame:
                          G.geojson_geometry(G.polygon_type_sql("geom"), "_lonlat").alias("geojson"))
 
 
+def _grow_batch(batch):
+    shapes = G.shapes_from_arrow(batch.column(batch.schema.get_field_index("geom")))
+    return {"grown": G.shapes_to_arrow([planar.grown(s, SURROUNDINGS) for s in shapes])}
+
+
+def grow_aois(spark: SparkSession, root: str) -> DataFrame:
+    """Each area of interest with everything up to 50 map units around it."""
+    areas = export_table(Workspace(spark, root)).select("aoi_id", "area", "geom")
+    grown = G.map_batches(areas, _grow_batch, [T.StructField("grown", G.GEOM)], keep=["aoi_id", "area"])
+    return grown.select("aoi_id", "area", G.polygon_area("grown").alias("grown_area"),
+                        G.wkt(G.polygon_type_sql("grown"), "grown").alias("wkt"))
+
+
 def boundary_aois(ws: Workspace) -> DataFrame:
     """Areas per accepted boundary file: its preclusters' water-free hulls,
     sanitised per file and ranked within it."""
