@@ -3,8 +3,8 @@
 A sample of the texts proposes frequent phrases.  One pass over all texts then counts the
 proposed ones and their negative border: phrases that weren't proposed although both of
 their parts without the last or the first word were.  A phrase can't be more frequent than its parts, so if
-the border holds no frequent phrase, none is missing.  If it does, further passes count
-what these make possible, until nothing new turns up.
+the border holds no frequent phrase, none is missing.  If it does, another pass counts
+everything that these may be part of.
 
 Tasks know the proposed phrases by the bits of a filter of fixed size.  A wrong bit makes a
 phrase be counted in vain; it never changes a count.
@@ -26,7 +26,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 MOST_SHARE = 80  # percent of a phrase's places that a longer one may cover
 TOP = 2000
-SAMPLE_PERCENT = 20
+SAMPLE_PERCENT = 10
 SAMPLE_EASE = 0.6  # the sample's least count, as a share of what MIN_COUNT comes to in it
 SLICE_BYTES = 2**22
 SLOTS = 2**27  # bits of a filter
@@ -76,10 +76,11 @@ class Words:
 
 
 def count_slice(words: Words, langs: list[str], known: np.ndarray, fresh: np.ndarray | None, often: np.ndarray | None,
-                slots_only: bool) -> Iterator[pa.RecordBatch]:
+                slots_only: bool, deep: bool) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases whose parts are in ``known`` and, if given, at least one of them in ``fresh``.
 
     Without ``fresh`` every word is counted, too, and the empty phrase, which stands at each word.
+    With ``deep``, whatever holds a phrase of ``fresh`` may be a part of longer ones, too.
     Phrases outside ``often`` are passed over.  With ``slots_only`` the phrases' texts are left out.
     """
     count = len(words.number)
@@ -121,15 +122,17 @@ def count_slice(words: Words, langs: list[str], known: np.ndarray, fresh: np.nda
         if not len(at):
             return
         ids[at] = pd.factorize(ids[at] * len(words.texts) + ending)[0]
+        usable = np.zeros(count, bool)
+        usable[at] = _in(known, slots)
         if fresh is None:
             yield counted(size, at, ids[at], slots)
-        elif new is not None and len(some := np.flatnonzero((new[at] | new[at + 1]) & wanted)):
+            continue
+        holds = new[at] | new[at + 1] if new is not None else np.zeros(len(at), bool)
+        if len(some := np.flatnonzero(holds & wanted)):
             yield counted(size, at[some], ids[at[some]], slots[some])
-        usable = np.zeros(count, bool)
-        usable[at] = _in(known, slots)
-        if fresh is not None:
-            new = np.zeros(count, bool)
-            new[at] = _in(fresh, slots)
+        new = np.zeros(count, bool)
+        new[at] = _in(fresh, slots) | holds & deep
+        usable |= new & deep
 
 
 def _slices(text: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -160,7 +163,7 @@ def filter_bits(phrases: DataFrame | None) -> bytes:
     return zlib.compress(bits, 1)
 
 
-def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, min_count: int, many: bool) -> DataFrame:
+def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, min_count: int, many: bool, deep: bool) -> DataFrame:
     """Stored table of the phrases found ``min_count`` times, as ``count_slice`` chooses them.
 
     Columns: ``KEY``, ``n``, and ``is_new``, whether ``known`` lacks the phrase.  If ``many`` phrases
@@ -186,7 +189,7 @@ def count_phrases(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | N
                 of_text, langs = lang.indices.to_numpy().astype(np.int64), lang.dictionary.to_pylist()
                 for at, end in _slices(text, slice_bytes):
                     words = Words(text[at:end], lambda places, at=at: of_text[np.searchsorted(starts, places + at, "right") - 1])
-                    yield from count_slice(words, langs, *bits, slots_only)
+                    yield from count_slice(words, langs, *bits, slots_only, deep)
 
         key = ["slot"] if slots_only else KEY
         schema = "slot int, n long" if slots_only else "lang string, phrase string, size int, slot int, n long"
@@ -208,14 +211,14 @@ def frequent_phrases(docs: DataFrame, min_count: int, proposed: DataFrame | None
 
     ``docs`` has ``lang`` and ``text``, which ends a piece.  Whatever was proposed, the result is exact.
     """
-    found, fresh = None, None
-    while True:
-        many = found is None or proposed is None  # after a proposal, only what it lacks is left
-        counted = count_phrases(docs, proposed if found is None else found, fresh, min_count, many)
-        fresh = counted.where("is_new")
-        found = counted if found is None else found.unionByName(fresh)
-        if fresh.where(F.col("size").between(1, MAX_WORDS - 1)).isEmpty():
-            return cut_lineage(found.drop("is_new"))
+    deep = proposed is not None
+    found = counted = count_phrases(docs, proposed, None, min_count, many=deep, deep=deep)
+    while not (fresh := counted.where("is_new")).where(F.col("size").between(1, MAX_WORDS - 1)).isEmpty():
+        counted = count_phrases(docs, found, fresh, min_count, many=not deep, deep=deep)
+        found = found.unionByName(counted.where("is_new"))
+        if deep:  # Any phrase still missing would hold one that the border lacked; all of those have been counted now.
+            break
+    return cut_lineage(found.drop("is_new"))
 
 
 def _decimal(column: str | Column) -> Column:
