@@ -27,8 +27,7 @@ MIN_COUNT = 30
 MOST_SHARE = 80  # percent of a phrase's places that a longer one may cover
 TOP = 2000
 SAMPLE_PERCENT = 10
-SAMPLE_EASE = 0.6  # the sample's least count, as a share of what MIN_COUNT comes to in it
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 SLOTS = 2**27  # bits of a filter
 PART_BITS = 2**15
 TOP_PARTS = 64
@@ -237,7 +236,7 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, most_share: int =
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                        F.concat(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("\n")).alias("text"))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(100)) < SAMPLE_PERCENT)
-    proposed = frequent_phrases(sample, max(2, int(min_count * SAMPLE_PERCENT / 100 * SAMPLE_EASE)))
+    proposed = frequent_phrases(sample, max(2, min_count * SAMPLE_PERCENT // 100))
     counts = frequent_phrases(rows, min_count, proposed)
 
     words = F.split("phrase", " ", -1)
