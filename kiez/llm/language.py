@@ -34,6 +34,11 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BASE = np.uint64(1_000_003)
 
 
+def has_letter(word: str) -> bool:
+    """False for number signs such as fractions, which a pattern can't tell from letters."""
+    return any(map(str.isalpha, word))
+
+
 def default_vocabulary() -> str:
     """The piece vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -166,7 +171,7 @@ class TextScorer:
         names = list(tokens)
         words, of = [], []
         for i, t in enumerate(names):
-            for w in [t] if t.isalpha() else LETTERS.findall(t):
+            for w in [t] if t.isalpha() else filter(has_letter, LETTERS.findall(t)):
                 words.append(w)
                 of.append(i)
         scores = np.zeros((len(names), self.scores.shape[1]))

@@ -165,9 +165,9 @@ def test_language_of_held_out_documents(spark, data_dir, none):
     model = language.fit_model(table.where(~held))
     right = language.with_language(table.where(held), model).select(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
     assert right > 0.98
-    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 ! ½ ² ³",), ("³",)], "text string")
     assert {tuple(r)[1:] for r in language.with_language(odd, model).collect()} == {("und", 0.0)}
-    assert language.with_language(odd, language.fit_model(none)).count() == 3
+    assert language.with_language(odd, language.fit_model(none)).count() == 4
 
 
 def test_forward_scores_sum_over_all_segmentations():
