@@ -17,6 +17,7 @@ import math
 import numpy as np
 
 TWO_PI = 2.0 * math.pi
+LEAST_DIG = 0.01  # area that a dig past the target must remove
 PAIRS_AT_ONCE = 2_000_000  # pairs of points or edges compared in one array
 
 
@@ -926,13 +927,14 @@ def _empty_corners(a, b, inner, room: float) -> np.ndarray:
 
 
 def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float,
-                 areas: np.ndarray | None = None) -> np.ndarray:
+                 areas: np.ndarray | None = None, pass_target: bool = False) -> np.ndarray:
     """Dig inward from the convex hull of ``points`` toward ``target`` of its
     area.  An edge a-b is replaced by a-p-b through an interior point p when
     the closed triangle a-b-p holds no other point, no constraint edge or
     hull edge crosses a-p or p-b, the new edges and the triangle stay out of
     every footprint interior (``areas``: counter-clockwise footprint edges),
-    and the area stays at least ``target`` times the convex area.  Longest
+    and the area stays at least ``target`` times the convex area.  With
+    ``pass_target`` the last dig may go below it, and ends the digging.  Longest
     edges are tried first; digging stops when no edge can move.  An edge that
     can't move never can later, since the hull only shrinks, so it is tried
     once.  Returns the ring counter-clockwise, closed.
@@ -951,9 +953,10 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float,
     floor_area = target * convex
     tol = 1e-12 * max(1.0, convex)
     fractions = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
+    room = math.inf if pass_target else area - floor_area
     stuck = set()
     moved = True
-    while moved:
+    while moved and (not pass_target or area > floor_area):
         moved = False
         r = np.array(ring)
         n = len(r)
@@ -968,10 +971,10 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float,
             a, b = r[i], r[(i + 1) % n]
             if (*a, *b) in stuck:
                 continue
-            for k in _empty_corners(a, b, inner, area - floor_area + tol):
+            for k in _empty_corners(a, b, inner, room + tol):
                 p = inner[k]
                 tri = _cross2(a, b, p) / 2.0
-                if tri <= 0 or area - tri < floor_area:
+                if tri <= LEAST_DIG * pass_target or tri > room:
                     continue
                 c1 = _cross2(a, b, pts)
                 c2 = _cross2(b, p, pts)
@@ -990,6 +993,7 @@ def concave_hull(points: np.ndarray, constraints: np.ndarray, target: float,
                         continue
                 ring.insert(i + 1, (float(p[0]), float(p[1])))
                 area -= tri
+                room -= tri
                 moved = True
                 break
             if moved:

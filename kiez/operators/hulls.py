@@ -67,7 +67,7 @@ def hull_of_points_array(xy: np.ndarray):
 SNAP_GRID = 1e-4
 
 
-def _concave_group(target, geom_col, kind_col):
+def _concave_group(target, geom_col, kind_col, pass_target):
     def run(key, tbl):
         shapes = G.shapes_from_arrow(tbl.column(geom_col))
         kinds = tbl.column(kind_col).to_pylist() if kind_col else ["polygon"] * len(shapes)
@@ -92,7 +92,7 @@ def _concave_group(target, geom_col, kind_col):
             return [{"geom_type": gt, "geom": [[r.tolist() for r in p] for p in parts], "area": 0.0,
                      "convex_area": 0.0}]
         convex_area = abs(planar.ring_signed_area(np.vstack([convex, convex[:1]])))
-        ring = planar.concave_hull(pts, cons, target, areas=areas)
+        ring = planar.concave_hull(pts, cons, target, areas=areas, pass_target=pass_target)
         snapped = planar.snap_ring(ring, SNAP_GRID)
         if len(snapped) < 4 or not planar.is_valid([[planar.orient_ring(snapped, True)]]):
             snapped = planar.snap_ring(np.vstack([convex, convex[:1]]), SNAP_GRID)
@@ -103,16 +103,17 @@ def _concave_group(target, geom_col, kind_col):
 
 
 def concave_hull_by(df: DataFrame, keys: list[str], target: float, geom: str = "geom",
-                    kind: str | None = None) -> DataFrame:
+                    kind: str | None = None, pass_target: bool = False) -> DataFrame:
     """``keys, geom_type, geom, area, convex_area`` of each group's concave
     hull: dug inward from the convex hull toward ``target`` of its area
     without uncovering any input shape, then snapped to a 0.0001 grid.
     ``kind`` names a column with 'polygon' or 'line' per row (default:
     all polygons); lines constrain the digging but have no interior.
+    ``pass_target`` lets the last dig go below the target.
 
     Digging is sequential per group, so one group's shapes meet in one task.
     """
     cols = keys + [geom] + ([kind] if kind else [])
-    return group_map(df.select(*cols), keys, _concave_group(target, geom, kind),
+    return group_map(df.select(*cols), keys, _concave_group(target, geom, kind, pass_target),
                      [T.StructField("geom_type", T.StringType()), T.StructField("geom", G.GEOM),
                       T.StructField("area", T.DoubleType()), T.StructField("convex_area", T.DoubleType())])

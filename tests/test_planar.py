@@ -209,3 +209,10 @@ def test_union_in_stretches_equals_union_at_once(monkeypatch):
     assert planar.polygon_area(planar.union(squares)) == pytest.approx(169)
     monkeypatch.setattr(planar, "PAIRS_AT_ONCE", 50)
     assert planar.polygon_area(planar.union(squares)) == pytest.approx(169)
+
+
+def test_last_dig_may_pass_the_target():
+    points = np.array([(0, 0), (100, 0), (100, 100), (0, 100), (50, 3), (97, 50)], float)
+    area = lambda **how: planar.polygon_area([[planar.concave_hull(points, np.zeros((0, 4)), 0.999, **how)]])
+    assert area() == pytest.approx(10_000)  # either dig would remove 150
+    assert area(pass_target=True) == pytest.approx(9_850)
