@@ -5,7 +5,8 @@ of elements.  Tokens that occur equally often in every page of a host are
 equivalent.  Those of the classes that most pages share, and that nest in each
 other, are the host's template; what stands in its slots is the pages' own.  The
 article is the slot whose element holds nearly all prose; blocks that are part
-of the template are notices and go.
+of the template are notices and go.  A block is if its class also has the element
+around it, which then always holds this text, or if nearly all pages have it.
 
 Occurrence vectors aren't gathered: each token's counts are summed as hashes over
 pages, so equal sums mean equal vectors, and a host of any size is
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from kiez.session import cut_lineage, ship_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Tags that are never closed run to the end of the page, so that no part is searched twice.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)[^>]*+(?:>|\Z)"
+                   r"|<[!?][^>]*+(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -40,50 +43,73 @@ CLOSES = {**dict.fromkeys("address article aside blockquote div dl fieldset figu
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
 SCOPES = set("article section div main aside nav header footer table ul ol dl form body".split())
 # Elements, and words of their class, id or role, that hold no part of an article.
-ASIDE_TAGS = set("head nav aside footer form button select svg canvas object audio video menu dialog".split()) | RAW
-ASIDE_WORDS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                  "consent cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter "
-                  "notice notices popup promo promoted promotion related recommended replies reply respond search share sharing "
-                  "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+ASIDE_TAGS = set("head nav aside footer button select svg canvas object audio video menu dialog".split()) | RAW
+COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising banner promo promoted sponsor sponsored".split())
+# Words that also name subjects: inside an article they count alone or beside a word for a part of a page.
+SUBJECT_WORDS = set("notice notices promotion related search share sharing social widget".split())
+PART_WORDS = set("area articles bar block box button buttons container content form icons items link links list module "
+                 "news panel post posts section stories tools wrapper".split())
+ASIDE_WORDS = COMMENT_WORDS | ADVERT_WORDS | SUBJECT_WORDS | set(
+    "breadcrumb breadcrumbs consent cookie cookies footer login masthead menu modal nav navbar navigation newsletter "
+    "popup recommended sidebar signup subscribe toolbar".split())
+DEEPEST = 512  # open elements; as in browsers, deeper ones stand beside each other
 FREQUENT = 0.5  # share of a host's pages that template tokens are in
+NEARLY_ALL = 0.9  # share of a host's pages that have a template block without an element of its own
 MOST_PROSE = 0.97  # share of the prose that the article's element holds
-FIXED_PAGES = 10  # pages with different articles from which on a shared block counts as template
+# Pages with different articles that it takes to tell a template block from a quotation: with and without an element of its own.
+OWN_ELEMENT_PAGES, FIXED_PAGES = 3, 10
 
 
 class Block:
-    """A run of text without a block boundary inside."""
+    """A run of text without a block boundary inside.  ``doubts`` numbers the elements around it that look like asides."""
 
-    __slots__ = ("aside", "linked", "path", "text")
+    __slots__ = ("aside", "doubts", "linked", "path", "text")
 
-    def __init__(self, path: tuple[str, ...], aside: bool, text: str, linked: bool):
-        self.path, self.aside, self.text, self.linked = path, aside, text, linked
+    def __init__(self, path: tuple[str, ...], aside: bool, doubts: tuple[int, ...], text: str, linked: bool):
+        self.path, self.aside, self.doubts, self.text, self.linked = path, aside, doubts, text, linked
+
+
+def aside_words(attributes: str, in_article: bool) -> set[str]:
+    """The words of an element's class, id and role that mark it as no part of an article."""
+    found: set[str] = set()
+    for value in NAMES.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = set(WORDS.findall(name))
+            marks = words & ASIDE_WORDS
+            if not in_article or not marks <= SUBJECT_WORDS or words <= SUBJECT_WORDS | PART_WORDS:
+                found |= marks
+    return found
 
 
 def page_blocks(page: str) -> tuple[list[Block], Counter]:
     """The page's text blocks in order, and how often each path of elements is opened.
 
     Markup may be broken: an end tag closes what is open inside its element, and is
-    ignored if no such element is open.
+    ignored if no such element is open.  A form, or an element with a name like "widget",
+    is no aside if it holds the page's main element, its only article or most of its prose.
     """
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...], bool]] = [("", (), False, (), False)]
     blocks: list[Block] = []
     opened: Counter = Counter()
     parts: list[str] = []
-    links = at = 0
+    holders: dict[str, list[tuple[int, ...]]] = {"article": [], "main": []}
+    links = at = doubted = 0
     linked = True
+    advert: list = []  # an inline advert's tag, how often it is open, and the elements open around it
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             if text := " ".join("".join(parts).split()):
-                _, path, aside = stack[-1]
-                blocks.append(Block(path, aside, text, linked))
+                _, path, aside, doubts, _ = stack[-1]
+                blocks.append(Block(path, aside, doubts, text, linked))
             parts.clear()
         linked = True
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not advert:
             parts.append(html.unescape(text))
             linked = linked and (links > 0 or not text.strip())
 
@@ -101,32 +127,60 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
         if tag in INLINE:
             if tag == "a":
                 links = 0 if m[1] else 1
+            if advert:
+                if tag == advert[0]:
+                    advert[1] += -1 if m[1] else 1
+                    if not advert[1]:
+                        advert.clear()
+            elif m[3] and not m[1] and tag not in VOID and not ADVERT_WORDS.isdisjoint(aside_words(m[3], True)):
+                advert += [tag, 1, len(stack)]
             continue
         if tag == "br":
             parts.append(" ")
             continue
         if m[1]:
-            if any(name == tag for name, _, _ in stack):
+            if any(entry[0] == tag for entry in stack):
                 end_block()
                 while stack.pop()[0] != tag:
                     pass
                 links = 0
+                if advert and len(stack) < advert[2]:
+                    advert.clear()
             continue
         end_block()
-        while len(stack) > 1 and stack[-1][0] in CLOSES.get(tag, ()):
+        while len(stack) > 1 and (stack[-1][0] in CLOSES.get(tag, ()) or len(stack) > DEEPEST):
             stack.pop()
-        _, path, aside = stack[-1]
+        if advert and len(stack) < advert[2]:
+            advert.clear()
+        _, path, aside, doubts, in_article = stack[-1]
         words = sorted({w for g in NAMES.findall(m[3]) for w in WORDS.findall("".join(g).lower())}) if m[3] else []
         path = (*path, ".".join([tag, *words]))
         opened[path] += 1
         if tag in RAW:
-            close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+            close = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else size
         elif tag not in VOID and not m[3].endswith("/"):
-            own = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) and tag not in ("html", "body", "article", "main")
-            own = own or tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in path)
-            stack.append((tag, path, aside or own))
+            marks = aside_words(m[3], in_article) if words and tag not in ("html", "body", "article", "main") else set()
+            if tag in holders and ASIDE_WORDS.isdisjoint(words):
+                holders[tag].append(doubts)
+            aside = aside or tag in ASIDE_TAGS or not COMMENT_WORDS.isdisjoint(marks) or tag == "header" and not in_article
+            if marks or tag == "form":
+                doubted += 1
+                doubts = (*doubts, doubted)
+            stack.append((tag, path, aside, doubts, in_article or tag in holders))
     end_block()
+
+    held: Counter = Counter()
+    for b in blocks:
+        if not b.aside and not b.linked:
+            for k in (0, *b.doubts):
+                held[k] += len(b.text)
+    cleared = {k for k, n in held.items() if 2 * n > held[0]}
+    for found in holders.values():
+        if len(found) == 1:
+            cleared.update(found[0])
+    for b in blocks:
+        b.aside = b.aside or not cleared.issuperset(b.doubts)
     return blocks, opened
 
 
@@ -169,12 +223,16 @@ def block_token(block: Block) -> int:
     return xxhash.xxh64_intdigest(">".join(block.path) + "\n" + block.text) >> 1
 
 
+def path_token(path: tuple[str, ...]) -> int:
+    return xxhash.xxh64_intdigest(">".join(path)) >> 1
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, token, path, times, prose, page, article`` for the distinct tokens of each page of
-    ``pages`` (``host, html``).  ``path`` is null for text blocks; ``page`` hashes the page and
-    ``article`` its prose."""
-    schema = pa.schema([("host", pa.string()), ("token", pa.int64()), ("path", pa.string()), ("times", pa.int64()),
-                        ("prose", pa.int64()), ("page", pa.int64()), ("article", pa.int64())])
+    """``host, token, path, around, times, prose, page, article`` for the distinct tokens of each page of
+    ``pages`` (``host, html``).  ``path`` is null for text blocks, which have the token of the element ``around``
+    them; ``page`` hashes the page and ``article`` its prose."""
+    schema = pa.schema([("host", pa.string()), ("token", pa.int64()), ("path", pa.string()), ("around", pa.int64()),
+                        ("times", pa.int64()), ("prose", pa.int64()), ("page", pa.int64()), ("article", pa.int64())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,14 +245,15 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 prose = xxhash.xxh64_intdigest(" ".join(b.text for b in blocks if not b.aside)) >> 1
                 for path, times in opened.items():
                     name = ">".join(path)
-                    rows.append((host, xxhash.xxh64_intdigest(name) >> 1, name, times, held.get(path, 0), key, prose))
-                for token, times in Counter(block_token(b) for b in blocks if not b.aside).items():
-                    rows.append((host, token, None, times, 0, key, prose))
+                    rows.append((host, path_token(path), name, None, times, held.get(path, 0), key, prose))
+                for (token, around), times in Counter((block_token(b), path_token(b.path)) for b in blocks if not b.aside).items():
+                    rows.append((host, token, None, around, times, 0, key, prose))
             columns = zip(*rows, strict=True) if rows else [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema, strict=True)],
                                              schema=schema)
 
-    return pages.mapInArrow(parse, "host string, token long, path string, times long, prose long, page long, article long")
+    return pages.mapInArrow(parse, "host string, token long, path string, around long, times long, prose long, page long, "
+                                   "article long")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -202,14 +261,14 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     The element is one that stands once in most pages; such tokens are in one
     equivalence class with the page itself, and nest in each other by their paths.
-    A block is fixed if it is equivalent to that element, over pages with
-    different articles.
+    Over pages with different articles, a block is fixed if it is equivalent to the element
+    around it, or if nearly all pages have it.
     """
     tokens = page_tokens(pages)
     # Sums of 31-bit hashes stay in range for four billion pages.
     vector = [F.sum(F.pmod(F.xxhash64("page", "times", F.lit(k)), F.lit(2**31))).alias(f"v{k}") for k in (1, 2)]
     counted = cut_lineage(tokens.groupBy("host", "token").agg(
-        F.min("path").alias("path"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
+        F.min("path").alias("path"), F.min("around").alias("around"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
         F.sum("prose").alias("prose"), F.approx_count_distinct("article").alias("articles"), *vector)
         .where("path IS NOT NULL OR articles > 1"))
     # Each page has one root element or none; the most frequent path counts the pages.
@@ -221,12 +280,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
     named = tag.isin("article", "main") & (2 * F.col("prose") >= F.col("most"))
     order = F.struct(named.cast("int"), F.size(F.split("path", ">")), "prose", "path")
     scope = (once.join(most, "host").where(named | (F.col("prose") >= MOST_PROSE * F.col("most")))
-             .groupBy("host").agg(F.max_by(F.struct(F.col("path").alias("scope"), "v1", "v2", "pages"), order).alias("s"))
-             .select("host", "s.*"))
-    fixed = (frequent.where(f"path IS NULL AND articles >= {FIXED_PAGES}").select("host", "token", "v1", "v2", "pages")
-             .join(scope.drop("scope"), ["host", "v1", "v2", "pages"])
+             .groupBy("host").agg(F.max_by("path", order).alias("scope")))
+    elements = frequent.where("path IS NOT NULL").select("host", F.col("token").alias("around"), "v1", "v2", "pages", F.lit(True).alias("own"))
+    shared = frequent.where(f"path IS NULL AND articles >= {OWN_ELEMENT_PAGES}").join(elements, ["host", "around", "v1", "v2", "pages"], "left")
+    fixed = (shared.where(F.col("own") | (F.col("articles") >= FIXED_PAGES) & (F.col("pages") >= NEARLY_ALL * F.col("all")))
              .groupBy("host").agg(F.collect_list("token").alias("fixed")))
-    return scope.select("host", "scope").join(fixed, "host", "left")
+    return scope.join(fixed, "host", "left")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -237,6 +238,46 @@ def test_articles_of_pages(spark):
     assert (found[90], found[91], found[92]) == ("", "", "Only this")
 
 
+def article(page):
+    return page_templates.article_text(page, None, set())
+
+
+def test_articles_inside_forms_and_widgets_stay():
+    # Made-up pages.
+    body = "<article><h1>Head</h1><p>Long text of the article.</p>{}</article>"
+    for around in ("<form>{}</form>", "<div class='elementor-widget-container'>{}</div>", "<div id='search-page'>{}</div>"):
+        page = "<nav><p>Home</p></nav>" + around.format(body.format("")) + "<div class='widget'><p>Weather</p></div><form><p>Mail</p></form>"
+        assert article(page) == "Head Long text of the article."
+    assert article("<form><div><p>Only prose, and much of it.</p></div></form><div class='ad'><p>Buy</p></div>") == "Only prose, and much of it."
+    kept = "<section class='related-work'><p>Before us.</p></section><div class='market-share'><p>Half.</p></div>"
+    gone = "<div class='related-posts'><p>More</p></div><div class='share'><p>Tell</p></div><div class='comments'><p>No!</p></div>"
+    assert article(body.format(kept + gone)) == "Head Long text of the article. Before us. Half."
+
+
+def test_inline_adverts_go():
+    assert article("<p>One <span class='ad'>buy <span>now</span></span>two</p><p><b class='ad'>open<p>three</p>") == "One two three"
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for part in ("<a ", "<div ", "<!", "<a '", '<a "', "<script></script ", "<div>"):
+        article("<p>x</p>" + part * 100_000)
+    assert time.process_time() - start < 60
+
+
+def test_notices_that_only_the_template_reveals(spark):
+    # Made-up pages: one page of the large host lacks the notice and one has it twice; the small host has four pages.
+    large = [(i, f"http://a.example/{i}", f"<article><h1>T{i}</h1><p>Story {i}</p>" + "<p>We moved.</p>" * (1 + (i == 3) - (i == 4)) + "</article>")
+             for i in range(40)]
+    small = [(100 + i, f"http://b.example/{i}", f"<article><h1>T{i}</h1><p>Story {i}</p><p>Quoted.</p><div class='x'>We moved.</div></article>")
+             for i in range(4)]
+    pages = spark.createDataFrame(large + small, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_templates.extract_articles(pages).collect()}
+    assert all(found[i] == f"T{i} Story {i}" for i in range(40))
+    assert all(found[100 + i] == f"T{i} Story {i} Quoted." for i in range(4))
+    assert page_templates.extract_articles(pages.limit(0)).count() == 0
+
+
 def test_recall_of_nearest_vectors(spark):
     rng = np.random.default_rng(7)
     x = rng.standard_normal((3000, 24)).astype("float32")
