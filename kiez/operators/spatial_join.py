@@ -57,6 +57,74 @@ def grid_pairs(left: DataFrame, right: DataFrame, cell: float, distance: float =
     return out.drop("_cx", "_cy", "_bcx", "_bcy")
 
 
+COARSER = 4  # the cells of each grid are so many times as wide as those of the next finer one
+
+
+def _deal(df: DataFrame, p: str, cell: float, grow: float, others: list[int], left: bool) -> DataFrame:
+    """Rows of ``df`` for every grid cell and part in which they can meet the other side.
+
+    A pair meets in the own grid of its larger box.  There the larger box is copied to all parts of its cells,
+    and the smaller one goes to one part; boxes of one grid meet as if the right one were larger.
+    """
+    own = F.col("_own")
+    finer = F.array(*[F.lit(k) for k in sorted(others)])
+    meets = F.filter(finer, lambda k: k >= own if left else k > own)
+    roles = F.concat(F.transform(meets, lambda k: F.struct(k.alias("level"), F.lit(False).alias("wide"))),
+                     F.array(F.struct(own.alias("level"), F.lit(True).alias("wide"))))
+    least = min(others, default=0) + int(left)
+    dealt = df.select("*", F.explode(roles).alias("_role")).where(~F.col("_role.wide") | (F.col("_role.level") >= least))
+    parts = F.pow(F.lit(2), F.col("_role.level")).cast("long")
+    one = F.pmod(F.xxhash64(*[p + c for c in G.BBOX]), parts)
+    spread = F.when(F.col("_role.wide"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(one))
+    side = F.pow(F.lit(float(COARSER)), F.col("_role.level")) * float(cell)
+    dealt = dealt.select(*df.columns, F.col("_role.level").alias("_level"), (F.col("_role.wide") == F.lit(left)).alias("_left_wide"),
+                         side.alias("_side"), F.explode(spread).alias("_part"))
+    for axis in "xy":
+        cells = F.sequence(F.floor((F.col(f"{p}{axis}min") - grow) / F.col("_side")),
+                           F.floor((F.col(f"{p}{axis}max") + grow) / F.col("_side")))
+        dealt = dealt.select("*", F.explode(cells).alias("_c" + axis))
+    return dealt
+
+
+def box_pairs(left: DataFrame, right: DataFrame, cell: float, distance: float = 0.0) -> DataFrame:
+    """Pairs as from :func:`grid_pairs`, for boxes of very unequal sizes.
+
+    Each box has a grid by its size, in which it covers four cells at most, so a lake of any length takes few rows.
+    Wide cells are dealt to several parts: one lake's cell may hold all buildings of a city.
+    """
+    d = float(distance)
+
+    def sized(df: DataFrame, p: str, grow: float) -> DataFrame:
+        width = F.greatest(F.col(p + "xmax") - F.col(p + "xmin"), F.col(p + "ymax") - F.col(p + "ymin")) + 2 * grow
+        # The logarithm of no width is null, which greatest() passes over.
+        return df.withColumn("_own", F.greatest(F.lit(0), F.ceil(F.log(float(COARSER), width / float(cell)))).cast("int"))
+
+    left, right = sized(left, "a_", d), sized(right, "b_", 0.0)
+    # At most one row a side for each size of grid.
+    grids = left.select(F.lit(True).alias("left"), "_own").union(right.select(F.lit(False), "_own")).distinct().collect()
+    a = _deal(left, "a_", cell, d, [r["_own"] for r in grids if not r["left"]], True).drop("_own")
+    b = _deal(right, "b_", cell, 0.0, [r["_own"] for r in grids if r["left"]], False).drop("_own", "_side")
+    near = [(F.col(f"a_{v}min") - d <= F.col(f"b_{v}max")) & (F.col(f"b_{v}min") <= F.col(f"a_{v}max") + d) for v in "xy"]
+    corner = [F.col("_c" + v) == F.floor(F.greatest(F.col(f"a_{v}min") - d, F.col(f"b_{v}min")) / F.col("_side")) for v in "xy"]
+    place = ["_level", "_left_wide", "_part", "_cx", "_cy"]
+    return a.join(b, place).where(_and(near + corner)).drop(*place, "_side")
+
+
+def shape_pairs(left: DataFrame, right: DataFrame, left_key: list[str], right_key: list[str], cell: float,
+                distance: float = 0.0, inside: bool = False) -> DataFrame:
+    """Candidate pairs whose boxes lie within ``distance`` of each other, with all columns of both sides.
+
+    Only keys and boxes enter the grid; shapes are joined to the pairs found.  The
+    keys must be unique, and both sides should be stored tables, as they are read twice or more.
+    ``inside`` keeps pairs whose left box lies in the right one.
+    """
+    pairs = box_pairs(left.select(*left_key, *["a_" + c for c in G.BBOX]), right.select(*right_key, *["b_" + c for c in G.BBOX]),
+                      cell, distance)
+    if inside:
+        pairs = pairs.where("a_xmin >= b_xmin AND a_xmax <= b_xmax AND a_ymin >= b_ymin AND a_ymax <= b_ymax")
+    return pairs.select(*left_key, *right_key).join(left, left_key).join(right, right_key)
+
+
 def _and(conds):
     out = F.lit(True)
     for c in conds:

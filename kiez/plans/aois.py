@@ -89,7 +89,7 @@ def water_free_hulls(ws: Workspace, hulls: DataFrame | None = None, name: str =
         water = water_polygons(ws).select("osm_id", "geom", *G.BBOX)
         a = sj.prefixed(hulls.select("precluster_id", "cid", "geom", *G.BBOX, F.lit(True).alias("is_area")), "a_")
         b = sj.prefixed(water.withColumn("is_area", F.lit(True)), "b_")
-        cand = sj.grid_pairs(a, b, 256.0)
+        cand = sj.shape_pairs(a, b, ["a_precluster_id", "a_cid"], ["b_osm_id"], 256.0)
         keep = ["a_precluster_id", "a_cid", "b_geom"]
         met = sj.with_distance(cand, keep=keep + ["a_geom", "a_is_area", "b_is_area"]).where("distance = 0")
         per_hull = met.groupBy("a_precluster_id", "a_cid").agg(

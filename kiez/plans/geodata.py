@@ -218,7 +218,7 @@ def boundary_preclusters(ws: Workspace) -> DataFrame:
     def build():
         b = boundaries(ws).where("accepted").select("file_name", "geom", *G.BBOX, F.lit(True).alias("is_area"))
         pre = ws.preclusters().select("precluster_id", "geom", *G.BBOX, F.lit(True).alias("is_area"))
-        cand = sj.grid_pairs(sj.prefixed(pre, "a_"), sj.prefixed(b, "b_"), 1024.0)
+        cand = sj.shape_pairs(sj.prefixed(pre, "a_"), sj.prefixed(b, "b_"), ["a_precluster_id"], ["b_file_name"], 1024.0)
         keep = ["a_precluster_id", "b_file_name"]
         d = sj.with_distance(cand, keep=keep + ["a_geom", "b_geom", "a_is_area"])
         d = d.where("distance = 0")
@@ -245,7 +245,8 @@ def region_pois(ws: Workspace) -> DataFrame:
     def build():
         reg = regions(ws).withColumn("is_area", F.lit(True))
         pois = ws.pois().select(*P.POI_JOIN, "building_id", "geom", *G.BBOX, F.lit(True).alias("is_area"))
-        cand = sj.grid_pairs(sj.prefixed(pois, "a_"), sj.prefixed(reg, "b_"), 512.0)
+        cand = sj.shape_pairs(sj.prefixed(pois, "a_"), sj.prefixed(reg, "b_"), ["a_" + k for k in P.POI_JOIN], ["b_region_id"],
+                              512.0)
         keep = ["b_region_id", "b_region_name"] + ["a_" + k for k in P.POI_JOIN] + ["a_building_id"]
         d = sj.with_distance(cand, keep=keep + ["a_geom", "b_geom", "a_is_area"]).where("distance = 0")
         w = sj.with_within(d, keep=keep)

@@ -164,3 +164,29 @@ def test_global_rank_keeps_every_row(spark):
             assert all(a["key"] <= b["key"] for a, b in zip(ranked, ranked[1:]))
     finally:
         spark.conf.set(merging, before)
+
+
+def test_boxes_of_all_sizes_meet_once(spark):
+    rng = random.Random(5)
+
+    def boxes(n, p):
+        rows = []
+        for i in range(n):
+            x, y, size = rng.uniform(-9e4, 9e4), rng.uniform(-9e4, 9e4), 10 ** rng.uniform(0, 5)
+            flat = i % 7 == 0
+            rows.append((i, x, y, x + (0.0 if flat else size), y + (0.0 if i % 14 == 0 else size * rng.random())))
+        rows.append((n, 0.0, 0.0, 0.0, 0.0))
+        rows.append((n + 1, -256.0, 0.0, 0.0, 1024.0))
+        return rows, spark.createDataFrame(rows, f"{p}id long, {p}xmin double, {p}ymin double, {p}xmax double, {p}ymax double")
+
+    (left, a), (right, b) = boxes(150, "a_"), boxes(200, "b_")
+    for d in (0.0, 300.0):
+        expected = sorted((i[0], j[0]) for i in left for j in right if i[1] - d <= j[3] and j[1] <= i[3] + d
+                          and i[2] - d <= j[4] and j[2] <= i[4] + d)
+        assert sorted(map(tuple, sj.box_pairs(a, b, 256.0, d).select("a_id", "b_id").collect())) == expected
+    assert sj.box_pairs(a, b.limit(0), 256.0).count() == 0
+
+
+def test_a_long_lake_takes_few_rows(spark):
+    lake = spark.createDataFrame([(1, 0.0, 0.0, 70000.0, 9000.0, 5)], "a_id long, a_xmin double, a_ymin double, a_xmax double, a_ymax double, _own int")
+    assert sj._deal(lake, "a_", 256.0, 0.0, [0], True).count() <= 4 * 2 ** 5
