@@ -24,6 +24,7 @@ from kiez.operators.ranking import global_rank
 from kiez.plans import geodata as GD
 from kiez.plans.extract import water_polygons
 from kiez.plans.workspace import Workspace
+from kiez.session import cut_lineage
 from kiez.sources import geojson as GJ
 
 SIMPLIFY_TOLERANCE = 5.0
@@ -151,7 +152,8 @@ def merge_overlapping(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     hulls = ws.hulls().where("geom_type = 'Polygon'").withColumn(
         "hull_key", F.struct("precluster_id", "cid"))
-    parts = _part_measures(dissolve(hulls, [], "hull_key")).withColumn("part_key", F.struct("cx", "cy"))
+    # Stored with a key of their own: a ring and an island in it can have the same centroid.
+    parts = cut_lineage(_part_measures(dissolve(hulls, [], "hull_key")).withColumn("part_key", F.monotonically_increasing_id()))
     hc = G.with_centroid(hulls.select("hull_key", "geom"), cx="hx", cy="hy")
     pts = hc.selectExpr("hull_key", "hx AS x", "hy AS y", "hx AS xmin", "hy AS ymin", "hx AS xmax", "hy AS ymax")
     cand = sj.grid_pairs(sj.prefixed(pts, "a_"), sj.prefixed(parts.select("part_key", "geom", *G.BBOX), "b_"), 256.0)
