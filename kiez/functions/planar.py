@@ -439,6 +439,22 @@ def _node_segments(segs: np.ndarray, tol: float):
     return np.vstack(pieces)
 
 
+def _simple_rings(ring: list[int]):
+    """Cut a closed walk wherever it passes a node again: a hole that touches its
+    shell in one point is a ring of its own."""
+    path, at = [], {}
+    for v in ring:
+        if v in at:
+            loop = path[at[v]:]
+            yield [*loop, v]
+            for u in loop[1:]:
+                del at[u]
+            del path[at[v] + 1:]
+        else:
+            at[v] = len(path)
+            path.append(v)
+
+
 def _trace(kept_from, kept_to, node_xy):
     """Trace closed rings from directed edges whose kept side is on the left."""
     out_edges: dict[int, list[int]] = {}
@@ -475,8 +491,8 @@ def _trace(kept_from, kept_to, node_xy):
             guard += 1
             if guard > len(kept_from) + 1:
                 break
-        if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(node_xy[np.asarray(ring)])
+        if ring[0] == ring[-1]:
+            rings += [node_xy[np.asarray(r)] for r in _simple_rings(ring) if len(r) >= 4]
     return rings
 
 

@@ -2,8 +2,8 @@
 scoring against hand-drawn areas.
 
 Unions never gather a whole layer: shapes that touch or overlap are first
-linked with the grid join and grouped into connected components, and only
-each component is unioned, in one task.  Ranks over all areas use
+linked with the grid join and grouped into connected components, and each
+component is united cell by cell, over many tasks.  Ranks over all areas use
 ``global_rank``, which numbers rows without a single-partition window.
 """
 
@@ -19,8 +19,8 @@ from kiez.functions import planar
 from kiez.operators import spatial_join as sj
 from kiez.operators.components import connected_components
 from kiez.operators.dbscan import neighbour_pairs
-from kiez.operators.groups import group_map
 from kiez.operators.ranking import global_rank
+from kiez.operators.unions import union_by_cell
 from kiez.plans import geodata as GD
 from kiez.plans.extract import water_polygons
 from kiez.plans.workspace import Workspace
@@ -33,16 +33,11 @@ SURROUNDINGS = 50.0
 
 # ---------------------------------------------------------------- unions
 
-def _union_group(key, tbl):
-    shapes = G.shapes_from_arrow(tbl.column("geom"))
-    parts = planar.union([s for s in shapes if s])
-    return [{"geom": [[r.tolist() for r in p]]} for p in parts]
-
-
-def dissolve(shapes: DataFrame, group: list[str], shape_key: str) -> DataFrame:
+def dissolve(shapes: DataFrame, group: list[str], shape_key: str, counted: bool = False) -> DataFrame:
     """Point-set union per group: ``group..., geom`` with one row per
     polygon of the union.  ``shapes`` holds ``group..., shape_key, geom``
-    and box columns."""
+    and box columns.  ``counted`` adds ``n_shapes`` and ``first_key``, the number of
+    shapes in the polygon and their smallest ``shape_key``, which then is a number."""
     g = shapes.select(*group, shape_key, "geom", *G.BBOX).dropDuplicates(group + [shape_key])
     gcol = F.struct(*[F.col(c) for c in group]) if group else F.lit(0)
     s = g.withColumn("_grp", gcol).withColumn("nid", F.struct("_grp", F.col(shape_key).alias("k"))) \
@@ -52,9 +47,8 @@ def dissolve(shapes: DataFrame, group: list[str], shape_key: str) -> DataFrame:
                                 locality="tile")
     labelled = (s.join(comp.withColumnRenamed("vertex", "nid"), "nid", "left")
                 .withColumn("_comp", F.coalesce("component", "nid")))
-    out = group_map(labelled.select(*group, "_comp", "geom"), group + ["_comp"], _union_group,
-                    [T.StructField("geom", G.GEOM)])
-    return out.drop("_comp")
+    found = union_by_cell(labelled, group + ["_comp"], shape_key if counted else None)
+    return found.select(*group, "geom", *(["n_shapes", "first_key"] if counted else []))
 
 
 def _part_measures(df: DataFrame) -> DataFrame:
@@ -260,13 +254,18 @@ def _intersection_batch(batch):
     return {"shared": [planar.polygon_area(planar.intersection(x, y)) if x and y else 0.0 for x, y in zip(a, b)]}
 
 
+def shared_areas(pairs: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep...`` and the area ``shared`` by the polygons ``a_geom`` and ``b_geom`` of each pair."""
+    return G.map_batches(pairs.select(*keep, "a_geom", "b_geom"), _intersection_batch,
+                         [T.StructField("shared", T.DoubleType())], keep=keep)
+
+
 def overlap_areas(left: DataFrame, right: DataFrame, keys_left: list[str], keys_right: list[str],
                   extra_keys=None) -> DataFrame:
     """Shared area of every intersecting pair (``a_*`` from left, ``b_*``)."""
     cand = sj.grid_pairs(sj.prefixed(left, "a_"), sj.prefixed(right, "b_"), 256.0, extra_keys=extra_keys)
     keep = ["a_" + k for k in keys_left] + ["b_" + k for k in keys_right]
-    return G.map_batches(cand.select(*keep, "a_geom", "b_geom"), _intersection_batch,
-                         [T.StructField("shared", T.DoubleType())], keep=keep)
+    return shared_areas(cand, keep)
 
 
 def overlap_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -161,6 +161,11 @@ def _valid_batch(batch):
     return {"valid": [bool(s) and planar.is_valid(s) for s in shapes]}
 
 
+def valid_polygons(polygons: DataFrame) -> DataFrame:
+    """The rows whose ``geom`` is a valid polygon."""
+    return G.map_batches(polygons, _valid_batch, [T.StructField("valid", T.BooleanType())]).where("valid").drop("valid")
+
+
 def keep_valid(spark: SparkSession, root: str) -> DataFrame:
     """OGC validity of every polygon of the extract."""
     polys = Workspace(spark, root).layer("polygon").select("osm_id", "geom")

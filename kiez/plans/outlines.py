@@ -60,10 +60,14 @@ def outlines(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFra
     return closed.unionByName(rows.where("status != 'ok'").select(*keep, F.lit(None).cast(G.GEOM).alias("geom")))
 
 
+def district_outlines(ws: Workspace) -> DataFrame:
+    """The stored outlines of the district extract."""
+    return ws.stored("outlines", lambda: outlines(*[ws.raw(f"district_{k}") for k in ("node", "way", "relation")]))
+
+
 def assemble_outlines(spark: SparkSession, root: str) -> DataFrame:
     """Districts, counties and lakes of the district extract, whose outlines consist of open ways."""
-    ws = Workspace(spark, root)
-    found = ws.stored("outlines", lambda: outlines(*[ws.raw(f"district_{k}") for k in ("node", "way", "relation")]))
+    found = district_outlines(Workspace(spark, root))
     ok = F.col("status") == "ok"
     holes = F.expr("aggregate(geom, 0, (n, p) -> n + size(p) - 1)")
     return found.select("osm_id", "status", "name", "admin_level", F.when(ok, G.polygon_area("geom")).alias("area"),
