@@ -3,11 +3,15 @@
 The automaton holds every run of words of all templates.  Streaming a text's
 words through it gives, at each word, the longest run ending there that some
 template has (its matching statistics).  Long matches in the templates' order
-are chained into the parts of a template that the text covers.
+are chained into the parts of a template that the text covers.  Licences share
+much of their wording: a word counts less, the more licences use it, and of the templates
+found in one place only that with the most words stays.
 """
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,16 +27,37 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices by which works name their licence.
+# Terms that Creative Commons licences combine.
+TERMS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+         "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+
+# Licences of the GNU project differ in their name only.
+GNU = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"}
+
+AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+    HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+    modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+    furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included
+    in all copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+# Notices by which works name their licence, and the text of short licences.
 NOTICES = {
-    "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version. This program is distributed in the hope that it will be useful, but
-        WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
-        PURPOSE. See the GNU General Public License for more details.""",
-    ],
+    **{label: [f"This work is licensed under the {name}, version 3.", f"Licensed under the {name}.",
+               f"""This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
+               published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+               This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+               warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""]
+       for label, name in GNU.items()},
+    **{f"cc-{term}": [f"Licensed under CC {term} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+       for term, name in TERMS.items()},
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -41,31 +66,19 @@ NOTICES = {
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied.""",
     ],
-    "mit": [
-        "Released under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software.""",
-    ],
-    "bsd": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer.""",
-    ],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "mpl": ["Licensed under the Mozilla Public License, Version 2.0.",
+            """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+            distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
+    "mit": ["Released under the MIT License.", MIT, f"{MIT} {AS_IS}"],
+    "bsd": [BSD],
+    "isc": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+            provided that the above copyright notice and this permission notice appear in all copies."""],
     "all-rights-reserved": ["All rights reserved."],
 }
 
 LONG_MATCH = 3  # words from which on a match takes part in a chain
 GAP = 8  # most words between two matches of a chain
-COVERED = 0.7  # share of a template from which on its label is given
+COVERED = 0.7  # share of a template, by the weight of its words, from which on its label is given
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -87,6 +100,12 @@ class LicenseAutomaton:
         self.places: list[dict[int, int]] = [{}]
         self.templates = [(label, text_words(t), False) for t, label in phrases.items()]
         self.templates += [(label, text_words(t), True) for label, texts in notices.items() for t in texts]
+        users = defaultdict(set)
+        for label, words, _ in self.templates:
+            for w in words:
+                users[w].add(label)
+        # Weight of each template's words up to any place in it.
+        self.weight = [[0.0, *accumulate(1 / len(users[w]) for w in words)] for _, words, _ in self.templates]
         ends = []
         for k, (_, words, _) in enumerate(self.templates):
             state = 0
@@ -167,38 +186,53 @@ class LicenseAutomaton:
             matches.append((len(words), length, state))
         return found, matches
 
-    def coverage(self, matches: list[tuple[int, int, int]]) -> dict[int, float]:
-        """Largest share of each template that a chain of matches covers.
+    def chains(self, matches: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
+        """Chains of matches as ``(template, start, end, words, share of the template)``.
 
         A chain goes on while matches follow each other closely, in the text and in
         the template.
         """
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}  # template: end in the text, end in the template, words
+        going: dict[int, tuple[int, int, int, int, float]] = {}  # template: start, end, end in the template, words, weight
         for end, length, state in matches:
             for k, place in self.places[state].items():
-                at, stop, covered = chains.get(k, (-GAP - 1, 0, 0))
+                start, at, stop, n, weight = going.get(k, (0, -GAP - 1, 0, 0, 0.0))
                 if end - length - at > GAP or place + 1 <= stop:
-                    stop = covered = 0
-                covered += min(length, place + 1 - stop)
-                chains[k] = end, place + 1, covered
-                best[k] = max(best.get(k, 0), covered / len(self.templates[k][1]))
-        return best
+                    if n:
+                        yield k, start, at, n, weight / self.weight[k][-1]
+                    start, stop, n, weight = end - length, 0, 0, 0.0
+                new = min(length, place + 1 - stop)
+                going[k] = start, end, place + 1, n + new, weight + self.weight[k][place + 1] - self.weight[k][place + 1 - new]
+        for k, (start, at, _, n, weight) in going.items():
+            yield k, start, at, n, weight / self.weight[k][-1]
+
+
+def notice_spans(chains: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+    """``(start, end, template, share)`` of templates that are mostly covered, in the
+    text's order; where several overlap, that with the most words stays."""
+    spans: list[tuple[int, int, int, float]] = []
+    for k, start, end, _, share in sorted((c for c in chains if c[4] >= COVERED), key=lambda c: (-c[3], -c[4], c[0], c[1])):
+        at = bisect(spans, (start,))
+        if (not at or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+            spans.insert(at, (start, end, k, share))
+    return spans
 
 
 def scan_text(automaton: LicenseAutomaton, text: str) -> tuple:
     words = text_words(text)
     found, matches = automaton.scan(words)
-    covered = automaton.coverage(matches)
-    base = {automaton.templates[k][0] for _, k in found}
-    more = {automaton.templates[k][0] for k, share in covered.items() if automaton.templates[k][2] and share >= COVERED}
+    chains = list(automaton.chains(matches))
+    label = [t[0] for t in automaton.templates]
+    spans = notice_spans([c for c in chains if automaton.templates[c[0]][2]])
+    base = {label[k] for _, k in found}
     starts = [s for s, _ in found]
     return (len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-            ",".join(sorted(base | more)), 1.0 if found else min(1.0, max(covered.values(), default=0.0)))
+            ",".join(sorted(base | {label[k] for _, _, k, _ in spans})), 1.0 if found else min(1.0, max((c[4] for c in chains), default=0.0)),
+            [{"label": label[k], "first_word": a, "last_word": b - 1, "share": min(1.0, share)} for a, b, k, share in spans])
 
 
 SCAN_COLUMNS = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long",
-                "base_labels": "string", "labels": "string", "score": "double"}
+                "base_labels": "string", "labels": "string", "score": "double",
+                "spans": "array<struct<label string, first_word long, last_word long, share double>>"}
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
@@ -206,9 +240,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are
     their smallest and largest start (null without any) and ``base_labels`` their
-    labels.  ``labels`` also has those of notices that the text mostly covers, and
-    ``score`` is the largest share covered of any phrase or notice.  Columns of
-    these names are replaced.
+    labels.  ``labels`` also has those of notices that the text mostly covers, ``spans`` tells
+    where these stand, and ``score`` is the largest share covered of any phrase or notice.
+    Columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
     fields = ", ".join(f"{k} {v}" for k, v in SCAN_COLUMNS.items())

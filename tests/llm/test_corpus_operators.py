@@ -223,7 +223,24 @@ def test_licence_columns(spark, docs):
     r = licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
     assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == (12, 2, 3, 7, "cc-by,mit")
     assert r["labels"] == "cc-by,cc-by-nc,mit" and r["score"] == 1
+    assert [(x.label, x.first_word, x.last_word) for x in r["spans"]] == [("mit", 0, 4), ("cc-by-nc", 5, 11)]
     assert licenses.scan_licenses(docs).where("text IS NULL").first()["n_words"] == 0
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("text", "label"), [
+    ("Licensed under the Mozilla Public License, Version 2.0.", "mpl"),
+    ("Licensed under the Quux License, Version 2.0.", None),  # a made-up licence
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "lgpl"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "cc-by-nd"),
+    (licenses.NOTICES["agpl"][2], "agpl"), (licenses.NOTICES["mit"][2], "mit"), ("licensed under the", None),
+])
+def test_licences_with_shared_wording(text, label):
+    scan = licenses.LicenseAutomaton()
+    n = len(licenses.text_words(text))
+    for before in (0, 5000):
+        spans = licenses.scan_text(scan, "word " * before + text + " end")[-1]
+        assert [(s["label"], s["first_word"], s["last_word"]) for s in spans] == ([(label, before, before + n - 1)] if label else [])
 
 
 def test_articles_of_pages(spark):
