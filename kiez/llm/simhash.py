@@ -86,7 +86,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     pairs = f"filter(sequence(0, {code}), i -> i < (i ^ off) OR (off = 0 AND i = 0))"
     copies = (parts.withColumn("i", F.explode(F.expr(pairs)))
               .select(F.col("fingerprint").alias("dst"), key(f"(word ^ {flip.format('i')} ^ {flip.format('(i ^ off)')})")))
-    return (homes.join(copies, "anchor")
+    # Spark takes the copies for as small as the fingerprints they come from and would send them all to the driver.
+    return (homes.join(copies.hint("merge"), "anchor")
             .where(F.expr(f"src < dst AND bit_count(src ^ dst) <= {max_bits}")).select("src", "dst"))
 
 

@@ -93,6 +93,14 @@ def test_packed_documents(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_fingerprint_copies_are_not_sent_to_the_driver(spark, capsys):
+    links = simhash.linked_fingerprints(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"))
+    links.collect()
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan.split("Initial Plan")[0]
+
+
 def test_linked_fingerprints_equal_brute_force(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(20)]
