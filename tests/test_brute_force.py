@@ -4,8 +4,10 @@ computations of the same definitions."""
 import heapq
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kiez.functions import geometry as G
@@ -278,6 +280,20 @@ def test_dissolve_per_precluster_equals_direct(spark, ws, data_dir):
         assert got[k][0] == m and got[k][1] == pytest.approx(area) and got[k][2] == parts
 
 
+def test_density_order_of_a_crowded_place_takes_little_memory():
+    n = 700
+    pairs = [(i, j) for i in range(n) for j in range(n) if i != j]
+    ends = pa.array(range(0, len(pairs) + 1, n - 1), pa.int32())
+    others = pa.StructArray.from_arrays([pa.array([j for _, j in pairs]), pa.array([1.0] * len(pairs))], ["dst", "distance"])
+    points = pa.table({"place": range(n), "core_dist": [1.0] * n, "near": pa.ListArray.from_arrays(ends, others)})
+    tracemalloc.start()
+    rows = optics._order_component((0,), points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["place"] for r in rows] == list(range(n)) and [r["reach_dist"] for r in rows] == [None] + [1.0] * (n - 1)
+    assert peak < 32 * len(pairs)
+
+
 def test_core_distances_and_cluster_cut_equal_direct(spark, ws):
     dists = {}
     for r in optics.neighbour_table(ws).collect():
