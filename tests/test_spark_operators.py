@@ -45,6 +45,21 @@ def test_repeated_footprint_counts_by_weight(spark):
     assert r.cid == 7 and r.is_core
 
 
+def test_pairs_of_many_settings_are_not_sent_to_the_driver(spark, tmp_path, capsys):
+    spark.range(3000).selectExpr("id AS a", "id + 1 AS b").write.parquet(str(tmp_path / "pairs"))
+    run = F.explode(F.sequence(F.lit(2), F.lit(19)))
+    pairs = spark.read.parquet(str(tmp_path / "pairs")).withColumn("m", run).select(
+        F.struct("m", F.col("a").alias("shape")).alias("a_nid"), F.struct("m", F.col("b").alias("shape")).alias("b_nid"), F.lit(0).alias("tile"))
+    shapes = spark.range(3001).withColumn("min_pts", run).selectExpr(
+        "struct(min_pts AS m, id AS shape) AS nid", "1L AS weight", "id AS label", "min_pts")
+    found = dbscan_shapes(shapes, 35, "min_pts", pairs=pairs)
+    rows = found.collect()
+    assert len(rows) == 18 * 3001 and {r.nid.m for r in rows if r.cid is not None} == {2, 3}
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin [other" in plan and "BroadcastHashJoin [other" not in plan
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(a, b) for a, b in ((rng.randrange(60), rng.randrange(60)) for _ in range(70)) if a != b]
