@@ -60,6 +60,15 @@ def test_pairs_of_many_settings_are_not_sent_to_the_driver(spark, tmp_path, caps
     assert "SortMergeJoin [other" in plan and "BroadcastHashJoin [other" not in plan
 
 
+def test_boxes_spread_over_cells_are_not_sent_to_the_driver(spark, capsys):
+    box = spark.range(100).selectExpr("id", "CAST(id AS double) AS xmin", "id + 5D AS xmax", "0D AS ymin", "5D AS ymax")
+    pairs = sj.grid_pairs(sj.prefixed(box, "a_"), sj.prefixed(box, "b_"), 1.0)
+    assert len(pairs.collect()) == 1070
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(a, b) for a, b in ((rng.randrange(60), rng.randrange(60)) for _ in range(70)) if a != b]
