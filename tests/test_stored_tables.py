@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kiez.plans import extract
 from kiez.plans.workspace import Workspace
+from kiez.session import cut_lineage
 from kiez.sources import geojson
 
 # Made-up nodes: id, lat, lon, tags, version, changeset, ts, uid, user.
@@ -58,3 +59,14 @@ def test_one_feature_collection_for_each_key(spark, folder):
     files = spark.read.text(out, wholetext=True).collect()
     got = {r.area: sorted(f["properties"]["id"] for f in json.loads(r.value)["features"]) for r in files}
     assert len(files) == 3 and got == {"north": [1, 2], "south": [3], "east / west": [4]}
+
+
+def test_joins_do_not_send_stored_tables_to_the_driver(spark, folder):
+    put_nodes(spark, folder, [node(i, 1, "a") for i in range(9)])
+    ws = Workspace(spark, folder)
+    named = ws.stored("named", lambda: ws.raw("osm_node").select("id", F.lit("a").alias("name")))
+    counts = cut_lineage(ws.raw("osm_node").groupBy("id").count())
+    for side in (named, counts, named.where("id > 2").groupBy("id").count()):
+        joined = spark.range(9).join(side, "id")
+        assert joined.count() == side.count()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
