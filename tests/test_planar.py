@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from kiez.functions import planar
+from kiez.functions import geometry, planar
 
 
 def sq(x, y, w, h):
@@ -216,3 +216,51 @@ def test_last_dig_may_pass_the_target():
     area = lambda **how: planar.polygon_area([[planar.concave_hull(points, np.zeros((0, 4)), 0.999, **how)]])
     assert area() == pytest.approx(10_000)  # either dig would remove 150
     assert area(pass_target=True) == pytest.approx(9_850)
+
+
+def _ring(rng, n, turn):
+    """A ring with corners on an ellipse, drawn in either direction from any corner."""
+    at = np.sort(rng.choice(40, n, replace=False)) * (2 * np.pi / 40) + turn
+    xy = np.column_stack([1e6 + 9 * np.cos(at), 6e6 + 5 * np.sin(at)])[::rng.choice([-1, 1])]
+    return [[np.vstack([xy, xy[:1]])]]
+
+
+def test_union_of_one_plain_ring_equals_the_overlay():
+    rng = np.random.default_rng(5)
+    for k in range(300):
+        shape = _ring(rng, 3 + k % 6, rng.random() if k % 2 else 0.0)
+        [[ring]] = planar.overlay([shape], lambda w: w[0] > 0)
+        [[found]] = planar.union([shape])
+        assert np.array_equal(found, ring)
+        assert planar.is_valid(shape)
+
+
+def test_rings_that_are_not_plain_are_judged_in_full():
+    assert not planar.is_valid([[np.array([[0, 0], [4, 4], [4, 0], [0, 4], [0, 0]], float)]])
+    assert not planar.is_valid([[np.array([[0, 0], [4, 0], [2, 0], [0, 0]], float)]])
+    star = np.array([[np.cos(2 * np.pi * 2 * k / 5), np.sin(2 * np.pi * 2 * k / 5)] for k in range(6)]) * 10
+    star[-1] = star[0]
+    assert not planar.is_valid([[star]])
+
+
+def test_shared_area_of_shapes_inside_across_and_apart():
+    ring = [[sq(0, 0, 100, 100), sq(40, 40, 20, 20)[::-1]]]
+    for shape, area in (([[sq(5, 5, 10, 10)]], 100), ([[sq(45, 45, 5, 5)]], 0), ([[sq(-5, 5, 10, 10)]], 50),
+                        ([[sq(30, 30, 40, 40)]], 1200), ([[sq(200, 0, 5, 5)]], 0), ([[sq(-5, -5, 200, 200)]], 9600)):
+        assert planar.shared_area(shape, ring) == pytest.approx(area)
+        assert planar.shared_area(ring, shape) == pytest.approx(area)
+
+
+def test_shapes_of_a_slice_read_only_its_own_points(monkeypatch):
+    shapes = [[[sq(k, 0, 1, 1)], [sq(k, 5, 1, 1), sq(k, 5, 0.5, 0.5)]] if k % 3 else None for k in range(3000)]
+    column = geometry.shapes_to_arrow(shapes)
+    read = []
+    stack = np.column_stack
+    monkeypatch.setattr(np, "column_stack", lambda parts: read.append(len(parts[0])) or stack(parts))
+    for at in (0, 1, 1499, 2997):
+        found = geometry.shapes_from_arrow(column.slice(at, 3))
+        for shape, same in zip(found, shapes[at:at + 3], strict=True):
+            assert (shape is None) == (same is None)
+            for part, its in zip(shape or [], same or [], strict=True):
+                assert all(np.array_equal(r, s) for r, s in zip(part, its, strict=True))
+    assert read == [30] * 4
