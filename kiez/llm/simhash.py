@@ -99,7 +99,7 @@ def _classes(docs: DataFrame, max_bits: int, width: int) -> tuple[DataFrame, Dat
     classes = (groups.join(roots.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("first").alias("first"))
-    labels = classes.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
+    labels = classes.select("fingerprint", "component").join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
     rows = marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
     return rows, smallest.select("first.*")
 

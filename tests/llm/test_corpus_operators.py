@@ -101,6 +101,14 @@ def test_fingerprint_copies_are_not_sent_to_the_driver(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan.split("Initial Plan")[0]
 
 
+def test_near_duplicate_groups_are_not_sent_to_the_driver(spark, capsys):
+    classes = simhash.near_duplicate_classes(spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', id, id % 7, id % 3, id + 1) AS text"))
+    assert len(classes.collect()) == 200
+    classes.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_linked_fingerprints_equal_brute_force(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(20)]
