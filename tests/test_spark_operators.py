@@ -1,12 +1,15 @@
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiez.functions import geometry as G
 from kiez.operators import spatial_join as sj
 from kiez.operators.components import connected_components
 from kiez.operators.dbscan import dbscan_shapes
+from kiez.operators.groups import group_map
 from kiez.plans import aois as A
 from kiez.plans import pois as P
 
@@ -214,3 +217,17 @@ def test_boxes_of_all_sizes_meet_once(spark):
 def test_a_long_lake_takes_few_rows(spark):
     lake = spark.createDataFrame([(1, 0.0, 0.0, 70000.0, 9000.0, 5)], "a_id long, a_xmin double, a_ymin double, a_xmax double, a_ymax double, _own int")
     assert sj._deal(lake, "a_", 256.0, 0.0, [0], True).count() <= 4 * 2 ** 5
+
+
+def test_groups_are_spread_over_tasks_and_stay_whole_across_batches(spark):
+    def summed(key, tbl):
+        return pa.table({"n": [tbl.num_rows], "total": [sum(tbl.column("id").to_pylist())]})
+
+    rows = spark.range(30_000).selectExpr("id", "named_struct('a', IF(id % 3 = 0, NULL, id % 3), 'b', 'x') AS k",
+                                          "IF(id < 15000, id % 20, NULL) AS m")
+    fields = [T.StructField("n", T.LongType()), T.StructField("total", T.LongType())]
+    found = group_map(rows, ["k", "m"], summed, fields)
+    direct = rows.groupBy("k", "m").agg(F.count("id").alias("n"), F.sum("id").alias("total"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, direct.collect()))
+    # Few bytes are no reason to work on all groups in one task.
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
