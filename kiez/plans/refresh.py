@@ -22,6 +22,7 @@ from kiez.operators.components import connected_components
 from kiez.operators.dbscan import neighbour_pairs
 from kiez.operators.groups import group_map
 from kiez.operators.ranking import global_rank
+from kiez.operators.unions import union_by_cell
 from kiez.plans import aois as A
 from kiez.plans import pois as P
 from kiez.plans.workspace import _STORED, Workspace
@@ -48,6 +49,13 @@ class State(Workspace):
         rows = super().raw(table)
         return rows.where(F.col("ts") < F.lit(self.before).cast("timestamp")) if self.before else rows
 
+    def point_links(self) -> DataFrame:
+        """Footprints within 100 of each other, which preclusters and groups of points both follow."""
+        return self.stored("point_links", lambda: _point_links(self.pois()))
+
+    def preclusters(self) -> DataFrame:
+        return self.stored("preclusters", lambda: P.precluster_table(self.pois(), LINK, pairs=self.point_links()))
+
 
 def _boxes(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, *G.BBOX)
@@ -64,17 +72,18 @@ def _difference(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.exceptAll(b).unionByName(b.exceptAll(a))
 
 
-def _grouped(shapes: DataFrame, distance: float) -> DataFrame:
-    """``nid, grp``: groups of shapes linked by steps of at most ``distance``; ``grp`` is the smallest member."""
-    s = shapes.withColumn("is_area", F.lit(True))
-    pairs = neighbour_pairs(s, distance)
+def _grouped(shapes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``nid, grp``: groups of shapes linked by ``pairs``; ``grp`` is the smallest member."""
     found = connected_components(pairs.select(F.col("a_nid").alias("src"), F.col("b_nid").alias("dst"), "tile"), locality="tile")
-    return s.select("nid").join(found.withColumnRenamed("vertex", "nid"), "nid", "left").select("nid", F.coalesce("component", "nid").alias("grp"))
+    return shapes.select("nid").join(found.withColumnRenamed("vertex", "nid"), "nid", "left").select("nid", F.coalesce("component", "nid").alias("grp"))
+
 
+def _point_links(pois: DataFrame) -> DataFrame:
+    return neighbour_pairs(P.shapes_of(pois), LINK)
 
-def _point_groups(pois: DataFrame) -> DataFrame:
-    shapes = P.shapes_of(pois).select("nid", "geom", *G.BBOX)
-    return _grouped(shapes, LINK).withColumnRenamed("nid", "shape_id")
+
+def _point_groups(pois: DataFrame, links: DataFrame) -> DataFrame:
+    return _grouped(pois.select(F.col("shape_id").alias("nid")).distinct(), links).withColumnRenamed("nid", "shape_id")
 
 
 def _parts(free: DataFrame) -> DataFrame:
@@ -83,17 +92,23 @@ def _parts(free: DataFrame) -> DataFrame:
     return parts.select("*", F.struct(*HULL, "k").alias("nid"), *G.bbox_columns("geom"))
 
 
+def _part_groups(parts: DataFrame) -> DataFrame:
+    """``nid, grp``: groups of parts that touch each other."""
+    return _grouped(parts, neighbour_pairs(parts.withColumn("is_area", F.lit(True)), 0.0))
+
+
 def _areas(parts: DataFrame, groups: DataFrame) -> DataFrame:
     """Areas of interest of each group of touching parts."""
-    return A.sanitize(parts.join(groups, "nid").drop("nid"), ["grp"])
+    united = union_by_cell(parts.join(groups, "nid"), ["grp"])
+    return A.simplified(united.select("grp", "geom"), ["grp"])
 
 
 def first_state(ws: State) -> State:
     """Store all tables of a state from scratch."""
     ws.hulls()
     free = A.water_free_hulls(ws)
-    ws.stored("point_groups", lambda: _point_groups(ws.pois()))
-    groups = ws.stored("part_groups", lambda: _grouped(_parts(free), 0.0))
+    ws.stored("point_groups", lambda: _point_groups(ws.pois(), ws.point_links()))
+    groups = ws.stored("part_groups", lambda: _part_groups(_parts(free)))
     ws.stored("areas", lambda: _areas(_parts(free), groups))
     return ws
 
@@ -160,15 +175,16 @@ def _update_pois(new: State, old: State, moved: DataFrame) -> DataFrame:
 
 def _update_preclusters(new: State, old: State, moved: DataFrame) -> DataFrame:
     """``precluster_id`` of all whose points changed, old and new ones."""
-    groups = old.stored("point_groups", lambda: _point_groups(old.pois()))
+    groups = old.stored("point_groups", lambda: _point_groups(old.pois(), old.point_links()))
     grouped = old.pois().join(groups, "shape_id")
     reached = new.stored("reached_points", lambda: _near(grouped, ["grp"], moved, LINK))
     gone = new.stored("gone_preclusters", lambda: old.preclusters().select("precluster_id").join(
         grouped.join(reached, "grp", "left_semi").select(F.col("source_id").alias("precluster_id")), "precluster_id", "left_semi"))
     kept = groups.join(reached, "grp", "left_anti")
-    some = new.pois().join(kept.select("shape_id"), "shape_id", "left_anti")
-    found = new.stored("found_preclusters", lambda: P.precluster_table(some))
-    new.stored("point_groups", lambda: kept.unionByName(_point_groups(some)))
+    some = new.stored("regrouped_pois", lambda: new.pois().join(kept.select("shape_id"), "shape_id", "left_anti"))
+    links = new.stored("found_links", lambda: _point_links(some))
+    found = new.stored("found_preclusters", lambda: P.precluster_table(some, LINK, pairs=links))
+    new.stored("point_groups", lambda: kept.unionByName(_point_groups(some, links)))
     new.stored("preclusters", lambda: old.preclusters().join(gone, "precluster_id", "left_anti").select(found.columns).unionByName(found))
     within = _near(new.preclusters(), ["precluster_id"], moved)
     return new.stored("redone_preclusters", lambda: gone.unionByName(found.select("precluster_id")).unionByName(within).distinct())
@@ -189,12 +205,12 @@ def _update_hulls(new: State, old: State, redone: DataFrame, water: DataFrame) -
 
 def _update_areas(new: State, old: State, redone: DataFrame) -> None:
     before, after = _parts(A.water_free_hulls(old)), _parts(A.water_free_hulls(new))
-    old_groups = old.stored("part_groups", lambda: _grouped(before, 0.0))
+    old_groups = old.stored("part_groups", lambda: _part_groups(before))
     moved = new.stored("moved_parts", lambda: before.join(redone, HULL, "left_semi").unionByName(after.join(redone, HULL, "left_semi")))
     reached = new.stored("reached_parts", lambda: _near(before.join(old_groups, "nid"), ["grp"], moved))
     kept = old_groups.join(reached, "grp", "left_anti")
     some = after.join(kept.select("nid"), "nid", "left_anti")
-    found = new.stored("found_groups", lambda: _grouped(some, 0.0))
+    found = new.stored("found_groups", lambda: _part_groups(some))
     new.stored("part_groups", lambda: kept.unionByName(found))
     areas = new.stored("found_areas", lambda: _areas(some, found))
     new.stored("areas", lambda: old.stored("areas", lambda: _areas(before, old_groups)).join(reached, "grp", "left_anti").select(areas.columns).unionByName(areas))

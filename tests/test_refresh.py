@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from kiez.operators import dbscan
 from kiez.plans import aois, refresh
 from kiez.plans.workspace import Workspace
 
@@ -30,3 +31,20 @@ def test_status(spark):
     got = {(r.status, r.aoi_id): r.shared for r in refresh.compare_areas(old, new).collect()}
     assert got == {("kept", 1): pytest.approx(100), ("changed", 2): pytest.approx(180), ("new", 3): 0, ("gone", 4): 0,
                    ("kept", 4): pytest.approx(99.999)}
+
+
+def test_close_points_are_searched_once(spark, data_dir, monkeypatch):
+    searched = []
+
+    def pairs(shapes, eps, *args, **kwargs):
+        searched.append(eps)
+        return search(shapes, eps, *args, **kwargs)
+
+    search = dbscan.neighbour_pairs
+    for module in (dbscan, refresh):
+        monkeypatch.setattr(module, "neighbour_pairs", pairs)
+    root = os.path.join(data_dir, "sf0.001")
+    state = refresh.first_state(refresh.State(spark, root, "links"))
+    assert state.stored("point_groups", None).count() == state.pois().select("shape_id").distinct().count()
+    assert searched.count(refresh.LINK) == 1
+    assert searched.count(0.0) == 1  # parts that touch
