@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kiez.operators import spatial_join as sj
 from kiez.operators.components import connected_components
 from kiez.operators.dbscan import dbscan_shapes
 from kiez.operators.groups import group_map
+from kiez.operators.ranking import global_rank
 from kiez.plans import aois as A
 from kiez.plans import pois as P
 
@@ -60,7 +62,8 @@ def test_pairs_of_many_settings_are_not_sent_to_the_driver(spark, tmp_path, caps
     assert len(rows) == 18 * 3001 and {r.nid.m for r in rows if r.cid is not None} == {2, 3}
     found.explain()
     plan = capsys.readouterr().out.split("Initial Plan")[0]
-    assert "SortMergeJoin [other" in plan and "BroadcastHashJoin [other" not in plan
+    # Spark casts a key whose parts may be null on one side only.
+    assert re.search(r"SortMergeJoin \[(cast\()?other", plan) and not re.search(r"BroadcastHashJoin \[(cast\()?other", plan)
 
 
 def test_boxes_spread_over_cells_are_not_sent_to_the_driver(spark, capsys):
@@ -178,8 +181,6 @@ def test_global_rank_keeps_every_row(spark):
     """Wide rows spread over many partitions, with and without merging of small ones."""
     from pyspark.sql import functions as F
 
-    from kiez.operators.ranking import global_rank
-
     wide = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id", F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(40)).alias("body"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(merging)
@@ -231,3 +232,13 @@ def test_groups_are_spread_over_tasks_and_stay_whole_across_batches(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, direct.collect()))
     # Few bytes are no reason to work on all groups in one task.
     assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ranks_and_components_are_not_sent_to_the_driver(spark, capsys):
+    ranked = global_rank(spark.range(50), ["id"], "place").select("id", "place")
+    found = connected_components(spark.range(49).selectExpr("id AS src", "id + 1 AS dst")).withColumnRenamed("vertex", "id")
+    for side in (ranked, found):
+        joined = spark.range(50).join(side, "id")
+        assert len(joined.collect()) == 50
+        joined.explain()
+        assert "BroadcastHashJoin [id" not in capsys.readouterr().out
