@@ -23,3 +23,13 @@ def test_borders(spark, tmp_path, capsys, monkeypatch):
     found = geodata.boundaries(ws)
     assert [(r.file_name, r.accepted, r.name) for r in found.collect()] == [("here.geojson", True, "Here")]
     assert "BroadcastHashJoin" not in plan_of(found, capsys)
+
+
+def test_lines_through_central_nodes(spark, capsys, monkeypatch):
+    monkeypatch.setattr(streets, "central_table", lambda ws: spark.range(3).withColumnRenamed("id", "node_id"))
+    ways = spark.range(9).selectExpr("id", "array(id, id + 1) AS nodes")
+    ws = SimpleNamespace(current=lambda kind: ways, layer=lambda kind: ways.selectExpr("id AS osm_id"))
+    joined = spark.range(9).withColumnRenamed("id", "osm_id").join(streets.lines_through_table(ws), "osm_id", "left_semi")
+    assert sorted(r.osm_id for r in joined.collect()) == [0, 1, 2]
+    outermost = next(line for line in plan_of(joined, capsys).splitlines() if "Join" in line)
+    assert "SortMergeJoin" in outermost
