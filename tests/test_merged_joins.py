@@ -12,6 +12,13 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def test_main_names_of_areas(spark, capsys):
+    rows = spark.range(9).selectExpr("id AS aoi_id", "'Long Street' AS street", "1D AS length")
+    joined = spark.range(9).withColumnRenamed("id", "aoi_id").join(guide._most(rows, rows["length"], "street"), "aoi_id", "left")
+    assert {r.street for r in joined.collect()} == {"Long Street"}
+    assert "BroadcastHashJoin" not in plan_of(joined, capsys)
+
+
 def test_borders(spark, tmp_path, capsys, monkeypatch):
     # a made-up border
     ring = [[[0, 0], [1, 0], [1, 1], [0, 0]]]
