@@ -12,6 +12,15 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def test_months_of_areas(spark, capsys):
+    places = spark.range(9).selectExpr("id % 2 AS aoi_id", "'node' AS source_kind", "id AS source_id")
+    months = spark.range(9).selectExpr("'node' AS source_kind", "id AS source_id", "CAST(id % 3 + 1 AS int) AS month")
+    grown = guide.accumulation(places, months, spark.range(1).selectExpr("4 AS last"))
+    assert sorted(tuple(r) for r in grown.collect()) == [
+        (0, 1, 2), (0, 2, 3), (0, 3, 5), (0, 4, 5), (1, 1, 1), (1, 2, 3), (1, 3, 4), (1, 4, 4)]
+    assert "BroadcastHashJoin [aoi_id" not in plan_of(grown, capsys)
+
+
 def test_main_names_of_areas(spark, capsys):
     rows = spark.range(9).selectExpr("id AS aoi_id", "'Long Street' AS street", "1D AS length")
     joined = spark.range(9).withColumnRenamed("id", "aoi_id").join(guide._most(rows, rows["length"], "street"), "aoi_id", "left")
